@@ -1,19 +1,19 @@
-"""Reference SQL (DuckDB dialect) stating what queries return, used to test them.
+"""Reference SQL (DuckDB dialect) stating what the queries return, used to test them.
 
-Each ``<query>.sql`` file here reads the source tables as views named after
-them and is written independently of the Spark plans (endpoint sweeps,
-ranking windows), so one mistake cannot pass on both sides.
+The SQL reads the source tables as views named after them. It is written
+independently of the Spark plans (an endpoint sweep for merging, ranking
+windows for first crossings, the full outer joins for neutrophil alignment),
+and restates the clinical constants rather than importing them, so one mistake
+cannot pass on both sides.
 """
 
 from __future__ import annotations
 
-from importlib import resources
-
 
 def oracle_queries() -> dict[str, str]:
-    """Query name to SQL text, for every ``.sql`` file in this package."""
-    out = {}
-    for item in resources.files(__name__).iterdir():
-        if item.name.endswith(".sql"):
-            out[item.name[:-4]] = item.read_text()
+    """Query name to reference SQL text."""
+    from cohortforge.plans.sql import cohorts_sql, labels_sql, sources_sql
+    out: dict[str, str] = {}
+    for module in (cohorts_sql, labels_sql, sources_sql):
+        out.update(module.QUERIES)
     return dict(sorted(out.items()))
