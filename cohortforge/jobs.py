@@ -440,3 +440,42 @@ def union_tagged_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def _scratch(spark: SparkSession, what: str) -> str:
     return f"{ensure_checkpoint_location(spark)}/{what}-{uuid.uuid4().hex[:12]}"
 
+# Streaming -------------------------------------------------------------------
+
+
+def _table_glob(source_dir: str, table: str) -> str:
+    """A glob naming exactly ``<table>.parquet``; the file stream source wants a folder or a pattern."""
+    return f"{source_dir.rstrip('/')}/{table}.parque[t]"
+
+
+def stream_flowsheet_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flatten ``observation`` as a stream into a fresh output folder and read the result."""
+    from cohortforge.streaming import jobs as streaming
+    s = _source(spark, source_dir)
+    out, chk = _scratch(spark, "flowsheet-extract"), _scratch(spark, "flowsheet-extract-checkpoint")
+    stream = streaming.read_stream(spark, _table_glob(source_dir, "observation"), s.table("observation").schema)
+    streaming.run_to_end(lambda: streaming.stream_flowsheet_extract(stream, s.table("concept"), out, chk))
+    return spark.read.parquet(out)
+
+
+def stream_lab_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalize potassium rows of ``measurement`` as a stream and read the appended result."""
+    from cohortforge.streaming import jobs as streaming
+    s = _source(spark, source_dir)
+    out, chk = _scratch(spark, "lab-normalize"), _scratch(spark, "lab-normalize-checkpoint")
+    stream = streaming.read_stream(spark, _table_glob(source_dir, "measurement"), s.table("measurement").schema)
+    spec = labs.HYPERKALEMIA
+    streaming.run_to_end(lambda: streaming.stream_lab_normalize(
+        stream, s.table("concept"), s.table("concept_ancestor"), spec.seeds, spec.conversions, out, chk))
+    return spark.read.parquet(out)
+
+
+def stream_admission_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain the admission cohort from ``visit_occurrence`` as a stream and read it."""
+    from cohortforge.streaming import jobs as streaming
+    s = _source(spark, source_dir)
+    state, chk = _scratch(spark, "admissions"), _scratch(spark, "admissions-checkpoint")
+    stream = streaming.read_stream(spark, _table_glob(source_dir, "visit_occurrence"),
+                                   s.table("visit_occurrence").schema)
+    streaming.run_to_end(lambda: streaming.stream_admission_merge(stream, s.table("person"), state, chk))
+    return streaming.read_admissions(spark, state)

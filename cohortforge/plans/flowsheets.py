@@ -45,8 +45,31 @@ def key_values(parsed: Column, key: str) -> Column:
     return F.transform(F.filter(parsed["values"], lambda e: e["source"] == F.lit(key)), lambda e: e["value"])
 
 
+def observation_names(observation: DataFrame, concept: DataFrame,
+                      flowsheet_concept_id: int = FLOWSHEET_CONCEPT_ID) -> DataFrame:
+    """``(_name_key, concept_name)`` for the source concepts that ordinary observations use.
+
+    Built from the distinct ids, so it stays small with a large vocabulary, and
+    broadcast only when proven small.
+    """
+    is_fs = F.coalesce(F.col("observation_concept_id") == F.lit(flowsheet_concept_id), F.lit(False))
+    ids = (observation.where(~is_fs & F.col("observation_source_concept_id").isNotNull())
+           .select(F.col("observation_source_concept_id").alias("_name_key")).distinct())
+    return small_lookup(ids.join(concept.select(F.col("concept_id").alias("_name_key"), "concept_name"),
+                                 "_name_key"), MAX_NAME_LOOKUP)
+
+
+def vocabulary_names(concept: DataFrame) -> DataFrame:
+    """``(_name_key, concept_name)`` for the whole vocabulary, broadcast only when proven small.
+
+    Used where the observations are not known in advance, as in a stream.
+    """
+    return small_lookup(concept.select(F.col("concept_id").alias("_name_key"), "concept_name"), MAX_NAME_LOOKUP)
+
+
 def extract_flowsheets(observation: DataFrame, concept: DataFrame,
-                       flowsheet_concept_id: int = FLOWSHEET_CONCEPT_ID) -> DataFrame:
+                       flowsheet_concept_id: int = FLOWSHEET_CONCEPT_ID,
+                       names: DataFrame | None = None) -> DataFrame:
     """The seven-column extract of every observation row.
 
     Flowsheet rows take their four text columns from the JSON keys; other rows
@@ -54,16 +77,16 @@ def extract_flowsheets(observation: DataFrame, concept: DataFrame,
     ``display_name`` from the concept name of ``observation_source_concept_id``,
     ``meas_value`` from ``value_as_string`` or else ``value_as_number`` as plain
     text (NULL when the observation concept is NULL) and ``units`` from
-    ``unit_source_value``. Text is kept exactly.
+    ``unit_source_value``. Text is kept exactly. ``names`` is a prepared
+    name lookup (see :func:`vocabulary_names`); by default it is built from
+    the observations.
     """
     obs = observation.select("observation_id", "person_id", "observation_datetime", "observation_concept_id",
                              "observation_source_concept_id", "observation_source_value", "value_as_string",
                              "value_as_number", "unit_source_value")
     is_fs = F.coalesce(F.col("observation_concept_id") == F.lit(flowsheet_concept_id), F.lit(False))
-    ids = (obs.where(~is_fs & F.col("observation_source_concept_id").isNotNull())
-           .select(F.col("observation_source_concept_id").alias("_name_key")).distinct())
-    names = small_lookup(ids.join(concept.select(F.col("concept_id").alias("_name_key"), "concept_name"),
-                                  "_name_key"), MAX_NAME_LOOKUP)
+    if names is None:
+        names = observation_names(obs, concept, flowsheet_concept_id)
     spread = -F.lit(1) - F.pmod(F.xxhash64("observation_id"), F.lit(_SPREAD))
     name_key = F.when(~is_fs & F.col("observation_source_concept_id").isNotNull(),
                       F.col("observation_source_concept_id")).otherwise(spread)

@@ -90,6 +90,7 @@ QUERIES = {
     "admission_cohort_min_stay": LONG_INPATIENT_ADMISSIONS_SQL,
     "build_admission_cohort": ADMISSIONS_SQL,
     "replace_result_table": ADMISSIONS_SQL,
+    "stream_admission_merge": ADMISSIONS_SQL,
     "first_day_cohort": FIRST_DAY_WINDOWS_SQL,
     "cohort_key_violations": REPEATED_VISIT_KEYS_SQL,
 }

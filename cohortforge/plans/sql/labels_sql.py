@@ -481,6 +481,8 @@ FROM admissions a LEFT JOIN condition_occurrence c ON c.person_id = a.person_id
 GROUP BY a.person_id, a.admit_date, a.discharge_date"""),
     "normalize_lab_units": _with(lab_values_cte("hyperkalemia_lab"), """SELECT person_id, t AS measurement_datetime,
        v AS value, lo AS range_low, hi AS range_high FROM hyperkalemia_lab_values"""),
+    "stream_lab_normalize": _with(lab_values_cte("hyperkalemia_lab"), """SELECT person_id, t AS measurement_datetime,
+       v AS value, lo AS range_low, hi AS range_high FROM hyperkalemia_lab_values"""),
     "window_lab_extreme": _with(lab_values_cte("hyponatremia_lab"), """SELECT a.person_id, a.admit_date,
        a.discharge_date, MIN(l.v) AS min_sodium
 FROM admissions a LEFT JOIN hyponatremia_lab_values l ON l.person_id = a.person_id
@@ -516,6 +518,7 @@ FROM admissions a LEFT JOIN aki_base_lookback lb
                                      "SELECT * FROM aki_lab"),
     "extract_flowsheet_table": _with([FLOWSHEET_EXTRACT_CTE], "SELECT * FROM flowsheet_extract"),
     "create_table_if_absent": _with([FLOWSHEET_EXTRACT_CTE], "SELECT * FROM flowsheet_extract"),
+    "stream_flowsheet_extract": _with([FLOWSHEET_EXTRACT_CTE], "SELECT * FROM flowsheet_extract"),
     "flowsheet_lab_values": _with([FLOWSHEET_EXTRACT_CTE], "SELECT person_id, t AS measurement_datetime, v AS value,"
                                   " lo AS range_low, hi AS range_high FROM (" +
                                   flowsheet_rows_sql(*LABS["hyperkalemia_lab"]["flowsheet"]) + ")"),
