@@ -42,9 +42,11 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
 
 
 def _start(df: DataFrame, output_path: str, checkpoint_path: str, available_now: bool) -> StreamingQuery:
+    """Start the append to Parquet: everything available then stop, or run on with back-to-back micro-batches."""
     writer = (df.writeStream.format("parquet").outputMode("append").option("path", output_path)
               .option("checkpointLocation", checkpoint_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
@@ -124,7 +126,8 @@ def stream_admission_merge(visits: DataFrame, person: DataFrame, state_path: str
         upsert_admissions(batch, state_path, staging, buckets)
 
     writer = eligible.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
