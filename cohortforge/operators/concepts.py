@@ -38,14 +38,23 @@ def tag_concepts(concept: DataFrame, ancestor: DataFrame,
                  sets: Mapping[str, tuple[Sequence[int], bool]]) -> DataFrame:
     """``(concept_id, tag)`` for several named sets; a concept in two sets gets two rows.
 
-    ``sets`` maps a tag to ``(seeds, descendants)``.
+    ``sets`` maps a tag to ``(seeds, descendants)``. All sets are expanded by
+    one plan: the seed list is a small local table joined once to
+    ``concept`` and once to ``concept_ancestor``.
     """
-    frames = [expand_concepts(concept, ancestor, seeds, desc).withColumn("tag", F.lit(tag))
-              for tag, (seeds, desc) in sets.items()]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    spark = concept.sparkSession
+    rows = [(tag, int(s), bool(desc)) for tag, (seeds, desc) in sets.items() for s in seeds]
+    seeds = spark.createDataFrame(rows, "tag string, seed bigint, descendants boolean")
+    all_seeds = sorted({r[1] for r in rows})
+    present = (seeds.join(concept.where(F.col("concept_id").isin(all_seeds)).select("concept_id"),
+                          F.col("seed") == F.col("concept_id")).select("concept_id", "tag"))
+    valid = concept.where(F.col("invalid_reason").isNull()).select(F.col("concept_id").alias("_valid"))
+    below = (seeds.where(F.col("descendants"))
+             .join(ancestor.where(F.col("ancestor_concept_id").isin(all_seeds)),
+                   F.col("seed") == F.col("ancestor_concept_id"))
+             .join(valid, F.col("descendant_concept_id") == F.col("_valid"), "left_semi")
+             .select(F.col("descendant_concept_id").alias("concept_id"), "tag"))
+    return present.unionByName(below).distinct()
 
 
 def bounded_rows(df: DataFrame, max_rows: int) -> list | None:
@@ -90,13 +99,24 @@ def isin_ids(col: Column, ids: Sequence[int]) -> Column:
 
 
 def small_lookup(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows.
+    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    The count is one job; for a projection of a stored table Spark answers it
+    from file metadata.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def concept_name_lookup(concept: DataFrame, used_ids: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """``(key, concept_name)`` for the concepts a fact column uses.
 
-    The table is cached for the count and the join; a larger one is left to a
-    shuffle join.
+    A vocabulary of at most ``max_rows`` concepts is broadcast whole, so the
+    facts are read only once; a larger one is first reduced to the distinct
+    ``used_ids`` (one ``concept_id`` column), and that result is broadcast
+    only if it is proven small.
     """
-    cached = df.cache()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    names = concept.select(F.col("concept_id").alias(key), "concept_name")
+    if concept.count() <= max_rows:
+        return F.broadcast(names)
+    used = used_ids.where(F.col("concept_id").isNotNull()).distinct().withColumnRenamed("concept_id", key)
+    return small_lookup(used.join(names, key), max_rows)

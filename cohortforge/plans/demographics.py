@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.time import calendar_days
-from cohortforge.operators.concepts import small_lookup
+from cohortforge.operators.concepts import concept_name_lookup
 from cohortforge.plans.cohorts import Cohort
 from cohortforge.sources.catalog import Source
 
@@ -63,12 +63,11 @@ def age_labels(cohort: Cohort, source: Source) -> DataFrame:
 def concept_names(source: Source, table: str, id_col: str) -> DataFrame:
     """``(concept_id, concept_name)`` for the concepts a column of ``table`` uses.
 
-    Built from the distinct ids, so it stays small even with a large
-    vocabulary; broadcast when its size is proven small.
+    The vocabulary is broadcast whole when it is proven small; otherwise it is
+    first reduced to the distinct ids the column uses.
     """
-    ids = source.table(table).select(F.col(id_col).alias("concept_id")).where(F.col("concept_id").isNotNull()).distinct()
-    names = ids.join(source.table("concept").select("concept_id", "concept_name"), "concept_id")
-    return small_lookup(names, MAX_NAME_LOOKUP)
+    ids = source.table(table).select(F.col(id_col).alias("concept_id"))
+    return concept_name_lookup(source.table("concept"), ids, "concept_id", MAX_NAME_LOOKUP)
 
 
 def name_labels(cohort: Cohort, source: Source, which: Sequence[str] = ("sex", "race")) -> DataFrame:

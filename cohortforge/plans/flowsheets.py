@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.text import is_plain_decimal, plain_number_text
-from cohortforge.operators.concepts import small_lookup
+from cohortforge.operators.concepts import concept_name_lookup, small_lookup
 from cohortforge.operators.units import Conversion
 
 FLOWSHEET_CONCEPT_ID = 2000006253
@@ -45,18 +45,10 @@ def key_values(parsed: Column, key: str) -> Column:
     return F.transform(F.filter(parsed["values"], lambda e: e["source"] == F.lit(key)), lambda e: e["value"])
 
 
-def observation_names(observation: DataFrame, concept: DataFrame,
-                      flowsheet_concept_id: int = FLOWSHEET_CONCEPT_ID) -> DataFrame:
-    """``(_name_key, concept_name)`` for the source concepts that ordinary observations use.
-
-    Built from the distinct ids, so it stays small with a large vocabulary, and
-    broadcast only when proven small.
-    """
-    is_fs = F.coalesce(F.col("observation_concept_id") == F.lit(flowsheet_concept_id), F.lit(False))
-    ids = (observation.where(~is_fs & F.col("observation_source_concept_id").isNotNull())
-           .select(F.col("observation_source_concept_id").alias("_name_key")).distinct())
-    return small_lookup(ids.join(concept.select(F.col("concept_id").alias("_name_key"), "concept_name"),
-                                 "_name_key"), MAX_NAME_LOOKUP)
+def observation_names(observation: DataFrame, concept: DataFrame) -> DataFrame:
+    """``(_name_key, concept_name)`` for the source concepts observations use, broadcast when proven small."""
+    ids = observation.select(F.col("observation_source_concept_id").alias("concept_id"))
+    return concept_name_lookup(concept, ids, "_name_key", MAX_NAME_LOOKUP)
 
 
 def vocabulary_names(concept: DataFrame) -> DataFrame:
@@ -79,41 +71,53 @@ def extract_flowsheets(observation: DataFrame, concept: DataFrame,
     text (NULL when the observation concept is NULL) and ``units`` from
     ``unit_source_value``. Text is kept exactly. ``names`` is a prepared
     name lookup (see :func:`vocabulary_names`); by default it is built from
-    the observations.
+    the vocabulary and the observations.
+
+    Each JSON column is parsed once per row. Every row is first reduced to
+    four small arrays, one per output column (a single element for ordinary
+    rows), and only those narrow rows are unnested, one ``explode_outer`` per
+    key, which also turns a missing key into NULL.
     """
     obs = observation.select("observation_id", "person_id", "observation_datetime", "observation_concept_id",
                              "observation_source_concept_id", "observation_source_value", "value_as_string",
                              "value_as_number", "unit_source_value")
-    is_fs = F.coalesce(F.col("observation_concept_id") == F.lit(flowsheet_concept_id), F.lit(False))
     if names is None:
-        names = observation_names(obs, concept, flowsheet_concept_id)
+        names = observation_names(obs, concept)
+    is_fs = F.coalesce(F.col("observation_concept_id") == F.lit(flowsheet_concept_id), F.lit(False))
+    plain = F.when(F.col("observation_concept_id").isNull(), F.lit(None).cast("string")).when(
+        F.col("value_as_string").isNotNull(), F.col("value_as_string")).otherwise(
+        plain_number_text(F.col("value_as_number")))
     spread = -F.lit(1) - F.pmod(F.xxhash64("observation_id"), F.lit(_SPREAD))
     name_key = F.when(~is_fs & F.col("observation_source_concept_id").isNotNull(),
                       F.col("observation_source_concept_id")).otherwise(spread)
-    vs = F.from_json(F.col("value_as_string"), VALUES_SCHEMA)
-    osv = F.from_json(F.col("observation_source_value"), VALUES_SCHEMA)
-    prepared = obs.select(
-        "observation_id", "person_id", "observation_datetime", "observation_concept_id",
-        "observation_source_value", "value_as_string", "value_as_number", "unit_source_value",
-        is_fs.alias("_fs"), name_key.alias("_name_key"),
-        F.when(is_fs, key_values(vs, MEAS_VALUE_KEY)).alias("_meas"),
-        F.when(is_fs, key_values(vs, DISPLAY_NAME_KEY)).alias("_disp"),
-        F.when(is_fs, key_values(vs, UNITS_KEY)).alias("_units"),
-        F.when(is_fs, key_values(osv, SOURCE_DISPLAY_NAME_KEY)).alias("_src"),
-    )
-    named = prepared.join(names, "_name_key", "left")
-    rows = named
-    for arr in ("_meas", "_disp", "_units", "_src"):
+    parsed = obs.select(
+        "observation_id", "person_id", "observation_datetime", is_fs.alias("_fs"), name_key.alias("_name_key"),
+        F.when(is_fs, F.from_json(F.col("value_as_string"), VALUES_SCHEMA)["values"]).alias("_vs"),
+        F.when(is_fs, F.from_json(F.col("observation_source_value"), VALUES_SCHEMA)["values"]).alias("_os"),
+        F.when(~is_fs, F.col("observation_source_value")).alias("_plain_src"),
+        F.when(~is_fs, plain).alias("_plain_meas"),
+        F.when(~is_fs, F.col("unit_source_value")).alias("_plain_units"))
+
+    def key_array(col: str, key: str, plain_col: str | None) -> Column:
+        picked = F.transform(F.filter(F.col(col), lambda e: e["source"] == F.lit(key)), lambda e: e["value"])
+        fallback = F.array(F.col(plain_col)) if plain_col else F.array(F.lit(None).cast("string"))
+        return F.when(F.col("_fs"), picked).otherwise(fallback)
+
+    arrays = parsed.select(
+        "observation_id", "person_id", "observation_datetime", "_fs", "_name_key",
+        key_array("_os", SOURCE_DISPLAY_NAME_KEY, "_plain_src").alias("_src"),
+        key_array("_vs", DISPLAY_NAME_KEY, None).alias("_disp"),
+        key_array("_vs", MEAS_VALUE_KEY, "_plain_meas").alias("_meas"),
+        key_array("_vs", UNITS_KEY, "_plain_units").alias("_units"))
+    rows = arrays.join(names, "_name_key", "left")
+    for arr in ("_src", "_disp", "_meas", "_units"):
         rows = rows.select("*", F.explode_outer(arr).alias(arr + "_v")).drop(arr)
-    fs = F.col("_fs")
-    plain = F.when(F.col("value_as_string").isNotNull(), F.col("value_as_string")).otherwise(
-        plain_number_text(F.col("value_as_number")))
     return rows.select(
         "observation_id", "person_id", "observation_datetime",
-        F.when(fs, F.col("_src_v")).otherwise(F.col("observation_source_value")).alias("source_display_name"),
-        F.when(fs, F.col("_disp_v")).otherwise(F.col("concept_name")).alias("display_name"),
-        F.when(fs, F.col("_meas_v")).when(F.col("observation_concept_id").isNotNull(), plain).alias("meas_value"),
-        F.when(fs, F.col("_units_v")).otherwise(F.col("unit_source_value")).alias("units"),
+        F.col("_src_v").alias("source_display_name"),
+        F.when(F.col("_fs"), F.col("_disp_v")).otherwise(F.col("concept_name")).alias("display_name"),
+        F.col("_meas_v").alias("meas_value"),
+        F.col("_units_v").alias("units"),
     )
 
 
