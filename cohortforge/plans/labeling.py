@@ -190,3 +190,9 @@ def list_labelers(spark: SparkSession, source: Source) -> DataFrame:
     joined = listing.join(counts, "labeler_id", "left")
     count = F.when(F.col("counted"), F.coalesce(F.col("_n"), F.lit(0))).cast("long")
     return joined.select("labeler_id", "position", "description", count.alias("concept_count")).orderBy("position")
+
+
+def label_subset(cohort: Cohort, source: Source, labeler_ids: Sequence[str] | None = None,
+                 exclude_labeler_ids: Sequence[str] | None = None, flowsheets: DataFrame | None = None) -> DataFrame:
+    """The cohort labeled by a chosen subset of labelers; see :func:`select_labelers` for the rules."""
+    return label_cohort(cohort, source, labeler_ids, exclude_labeler_ids, flowsheets)
