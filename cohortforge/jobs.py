@@ -479,3 +479,16 @@ def stream_admission_merge(spark: SparkSession, source_dir: str) -> DataFrame:
                                    s.table("visit_occurrence").schema)
     streaming.run_to_end(lambda: streaming.stream_admission_merge(stream, s.table("person"), state, chk))
     return streaming.read_admissions(spark, state)
+
+
+# Own additions -----------------------------------------------------------------
+
+def first_day_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 default labelers on the first 24 hours of each admission.
+
+    What happens early in a stay is the usual target of early-warning models;
+    the window is ``[admit_date, admit_date + 24 hours]`` even for shorter stays.
+    """
+    s = _source(spark, source_dir)
+    first_day = cohorts.first_day_cohort(reuse(cohorts.admission_cohort(s)))
+    return labeling.label_cohort(first_day, s)

@@ -76,9 +76,14 @@ def filter_by_tags(spark: SparkSession, events: DataFrame, column: str, tags: Da
     rows = bounded_rows(tags.select("concept_id", "tag"), max_ids)
     if rows is None:
         return events.join(tags.withColumnRenamed("concept_id", column), column, "inner")
-    ids = sorted({r.concept_id for r in rows})
+    return tagged_by_rows(spark, events, column, rows)
+
+
+def tagged_by_rows(spark: SparkSession, events: DataFrame, column: str, rows: Sequence) -> DataFrame:
+    """Events tagged from already fetched ``(concept_id, tag)`` rows: an ``IN`` filter and a broadcast."""
     if not rows:
         return events.where(F.lit(False)).withColumn("tag", F.lit(None).cast("string"))
+    ids = sorted({r.concept_id for r in rows})
     pairs = spark.createDataFrame([(r.concept_id, r.tag) for r in rows], f"{column} bigint, tag string")
     return events.where(F.col(column).isin(ids)).join(F.broadcast(pairs), column, "inner")
 

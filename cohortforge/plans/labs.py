@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions.time import calendar_days
 from cohortforge.operators.concepts import (DEFAULT_MAX_IDS, bounded_rows, expand_concepts, filter_by_tags,
-                                            in_concept_set, tag_concepts)
+                                            in_concept_set, tag_concepts, tagged_by_rows)
 from cohortforge.operators.neutrophils import NEUTROPHIL_SEEDS, neutrophil_count
 from cohortforge.operators.onsets import Tier, above, below, crossing_columns, first_crossing
 from cohortforge.operators.units import Conversion, accepted_units, convert, is_number, normalize_units
@@ -146,25 +146,38 @@ def measured_values(source: Source, spec: LabSpec) -> DataFrame:
     return normalize_units(in_concept_set(source.spark, m, "measurement_concept_id", concepts), spec.conversions)
 
 
+NEUTROPHIL_TAG = "_neutrophil_count"
+
+
 def lab_values(source: Source, specs: Sequence[LabSpec], flowsheets: DataFrame | None = None) -> DataFrame:
     """Long lab rows ``person_id, measurement_datetime, tag, value, min_value, range_low, range_high``.
 
     Measured labs come from one tagged scan of ``measurement``; with an
     extract, flowsheet results of the labs that define a match are added
-    (duplicates kept); the neutrophil count is added when requested.
+    (duplicates kept); the neutrophil count is added when requested. The
+    concept sets of all requested labs are expanded and fetched together.
     """
     spark = source.spark
-    parts = []
     measured = [s for s in specs if not s.derived_count]
+    derived = [s for s in specs if s.derived_count]
+    sets = {s.labeler_id: (s.seeds, True) for s in measured}
+    if derived:
+        sets[NEUTROPHIL_TAG] = (NEUTROPHIL_SEEDS, True)
+    tags = tag_concepts(source.table("concept"), source.table("concept_ancestor"), sets)
+    rows = bounded_rows(tags, DEFAULT_MAX_IDS)
+    parts = []
     if measured:
-        tags = tag_concepts(source.table("concept"), source.table("concept_ancestor"),
-                            {s.labeler_id: (s.seeds, True) for s in measured})
         units = sorted({u for s in measured for u in accepted_units(s.conversions)})
         m = (source.table("measurement")
              .select("person_id", "measurement_concept_id", "measurement_datetime", "unit_concept_id",
                      "value_as_number", "range_low", "range_high")
              .where(F.col("unit_concept_id").isin(units) & is_number(F.col("value_as_number"))))
-        tagged = filter_by_tags(spark, m, "measurement_concept_id", tags)
+        lab_tags = tags.where(F.col("tag") != NEUTROPHIL_TAG)
+        if rows is None:
+            tagged = filter_by_tags(spark, m, "measurement_concept_id", lab_tags)
+        else:
+            mine = [r for r in rows if r.tag != NEUTROPHIL_TAG]
+            tagged = tagged_by_rows(spark, m, "measurement_concept_id", mine)
         unit, tag = F.col("unit_concept_id"), F.col("tag")
 
         def per_tag(x: Column) -> Column:
@@ -175,18 +188,21 @@ def lab_values(source: Source, specs: Sequence[LabSpec], flowsheets: DataFrame |
             return out
 
         value = per_tag(F.col("value_as_number"))
-        rows = tagged.select("person_id", "measurement_datetime", "tag", value.alias("value"),
-                             per_tag(F.col("range_low")).alias("range_low"),
-                             per_tag(F.col("range_high")).alias("range_high")).where(F.col("value").isNotNull())
-        parts.append(rows)
+        parts.append(tagged.select("person_id", "measurement_datetime", "tag", value.alias("value"),
+                                   per_tag(F.col("range_low")).alias("range_low"),
+                                   per_tag(F.col("range_high")).alias("range_high"))
+                     .where(F.col("value").isNotNull()))
         matches = [(s.labeler_id, s.flowsheet) for s in measured if s.flowsheet is not None]
         if flowsheets is not None and matches:
             parts.append(tagged_flowsheet_values(flowsheets, matches))
-    for s in specs:
-        if s.derived_count:
-            parts.append(neutrophil_values(source).select(
-                "person_id", "measurement_datetime", F.lit(s.labeler_id).alias("tag"),
-                F.col("neutrophil_value").alias("value"), "min_value", "range_low", "range_high"))
+    for s in derived:
+        if rows is None:
+            ids = tags.where(F.col("tag") == NEUTROPHIL_TAG).select("concept_id")
+        else:
+            ids = [r.concept_id for r in rows if r.tag == NEUTROPHIL_TAG]
+        parts.append(neutrophil_count(source.table("measurement"), ids).select(
+            "person_id", "measurement_datetime", F.lit(s.labeler_id).alias("tag"),
+            F.col("neutrophil_value").alias("value"), "min_value", "range_low", "range_high"))
     out = None
     for p in parts:
         if "min_value" not in p.columns:

@@ -540,6 +540,20 @@ FROM los_7 l JOIN mortality m USING (person_id, admit_date, discharge_date)"""),
     "outcome_prevalence_report": _prevalence_query(),
     "lab_distribution_report": _distribution_query(),
 }
+
+
+def _first_day_query() -> str:
+    """The label table over first-day windows: the window CTE is named ``admissions`` for reuse."""
+    ctes, name = label_table_sql()
+    windows = ("first_day AS (SELECT person_id, admit_date, admit_date + INTERVAL 24 HOUR AS discharge_date "
+               "FROM admissions)")
+    body = ",\n".join(c.strip() for c in ctes).replace("admissions", "first_day")
+    cols = ", ".join(_label_table_columns())
+    return ("WITH " + ADMISSIONS_CTE.strip() + ",\n" + windows + ",\n" + body +
+            f"\nSELECT person_id, admit_date, discharge_date AS window_end, {cols} FROM {name}")
+
+
+QUERIES["first_day_labels"] = _first_day_query()
 for _lab in ("hyperkalemia_lab", "hypoglycemia_lab", "hyponatremia_lab", "anemia_lab", "thrombocytopenia_lab",
              "aki_lab", "neutropenia_lab"):
     QUERIES[_lab] = lab_label_sql(_lab)
