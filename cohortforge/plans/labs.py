@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions.time import calendar_days
 from cohortforge.operators.concepts import (DEFAULT_MAX_IDS, bounded_rows, expand_concepts, filter_by_tags,
-                                            in_concept_set, tag_concepts, tagged_by_rows)
-from cohortforge.operators.neutrophils import NEUTROPHIL_SEEDS, neutrophil_count
+                                            in_concept_set, isin_ids, tag_concepts, tagged_by_rows)
+from cohortforge.operators.neutrophils import BAND_CONCEPTS, NEUTROPHIL_SEEDS, WHITE_CELL_CONCEPTS, neutrophil_count
 from cohortforge.operators.onsets import Tier, above, below, crossing_columns, first_crossing
 from cohortforge.operators.units import Conversion, accepted_units, convert, is_number, normalize_units
 from cohortforge.operators.windows import aggregate_windows, lookback_minimum
 from cohortforge.plans.cohorts import Cohort
 from cohortforge.plans.flowsheets import FlowsheetMatch, tagged_flowsheet_values
+from cohortforge.session import reuse
 from cohortforge.sources.catalog import Source
 
 # Creatinine: micromoles per liter per milligram per deciliter is 1 / 0.0113122.
@@ -149,13 +150,17 @@ def measured_values(source: Source, spec: LabSpec) -> DataFrame:
 NEUTROPHIL_TAG = "_neutrophil_count"
 
 
-def lab_values(source: Source, specs: Sequence[LabSpec], flowsheets: DataFrame | None = None) -> DataFrame:
+def lab_values(source: Source, specs: Sequence[LabSpec], flowsheets: DataFrame | None = None,
+               share: bool = False) -> DataFrame:
     """Long lab rows ``person_id, measurement_datetime, tag, value, min_value, range_low, range_high``.
 
     Measured labs come from one tagged scan of ``measurement``; with an
     extract, flowsheet results of the labs that define a match are added
     (duplicates kept); the neutrophil count is added when requested. The
-    concept sets of all requested labs are expanded and fetched together.
+    concept sets of all requested labs are expanded and fetched together, and
+    ``measurement`` is read once, filtered at the scan to every concept they
+    need. With ``share`` that subset is kept (checkpointed when a checkpoint
+    folder is set) because several branches read it.
     """
     spark = source.spark
     measured = [s for s in specs if not s.derived_count]
@@ -165,13 +170,19 @@ def lab_values(source: Source, specs: Sequence[LabSpec], flowsheets: DataFrame |
         sets[NEUTROPHIL_TAG] = (NEUTROPHIL_SEEDS, True)
     tags = tag_concepts(source.table("concept"), source.table("concept_ancestor"), sets)
     rows = bounded_rows(tags, DEFAULT_MAX_IDS)
+    facts = source.table("measurement").select("person_id", "measurement_concept_id", "measurement_datetime",
+                                               "unit_concept_id", "value_as_number", "range_low", "range_high")
+    if rows is not None:
+        needed = {r.concept_id for r in rows}
+        if derived:
+            needed |= set(WHITE_CELL_CONCEPTS) | set(BAND_CONCEPTS)
+        facts = facts.where(isin_ids(F.col("measurement_concept_id"), sorted(needed)))
+    if share:
+        facts = reuse(facts)
     parts = []
     if measured:
         units = sorted({u for s in measured for u in accepted_units(s.conversions)})
-        m = (source.table("measurement")
-             .select("person_id", "measurement_concept_id", "measurement_datetime", "unit_concept_id",
-                     "value_as_number", "range_low", "range_high")
-             .where(F.col("unit_concept_id").isin(units) & is_number(F.col("value_as_number"))))
+        m = facts.where(F.col("unit_concept_id").isin(units) & is_number(F.col("value_as_number")))
         lab_tags = tags.where(F.col("tag") != NEUTROPHIL_TAG)
         if rows is None:
             tagged = filter_by_tags(spark, m, "measurement_concept_id", lab_tags)
@@ -200,7 +211,7 @@ def lab_values(source: Source, specs: Sequence[LabSpec], flowsheets: DataFrame |
             ids = tags.where(F.col("tag") == NEUTROPHIL_TAG).select("concept_id")
         else:
             ids = [r.concept_id for r in rows if r.tag == NEUTROPHIL_TAG]
-        parts.append(neutrophil_count(source.table("measurement"), ids).select(
+        parts.append(neutrophil_count(facts, ids).select(
             "person_id", "measurement_datetime", F.lit(s.labeler_id).alias("tag"),
             F.col("neutrophil_value").alias("value"), "min_value", "range_low", "range_high"))
     out = None
@@ -253,11 +264,13 @@ def lab_labels(cohort: Cohort, source: Source, specs: Sequence[LabSpec] = LAB_SP
     abnormal group with its threshold. With no crossing a tier's label is 0
     and its other columns NULL, so "never measured" is also 0.
     """
-    values = lab_values(source, specs, flowsheets)
+    relative = [s for s in specs if s.relative]
+    several_readers = bool(relative) or (any(s.derived_count for s in specs) and
+                                         any(not s.derived_count for s in specs))
+    values = lab_values(source, specs, flowsheets, share=several_readers)
     windows = cohort.keys()
     carry: list[str] = []
     baseline = F.lit(None).cast("double")
-    relative = [s for s in specs if s.relative]
     if relative:
         creatinine = values.where(F.col("tag") == relative[0].labeler_id)
         windows = creatinine_baseline(cohort, source, creatinine, name="_baseline")
