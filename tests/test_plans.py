@@ -13,6 +13,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _formatted(df) -> str:
+    """The formatted plan, whose node details (pushed filters, read schema) are never truncated."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def _scan_details(df, column: str) -> list[str]:
+    """The detail blocks of the Parquet scans that read ``column``."""
+    blocks = _formatted(df).split("\n\n")
+    return [b for b in blocks if b.strip() and "Scan parquet" in b.strip().splitlines()[0] and column in b]
+
+
 @pytest.fixture(scope="module")
 def sf(data_dir):
     return os.path.join(data_dir, "sf0.001")
@@ -27,10 +38,13 @@ def test_no_python_and_no_cartesian(spark, sf, name):
 
 
 def test_lab_scan_has_pushed_concept_and_unit_filters(spark, sf):
-    plan = _plan(jobs.hyperkalemia_lab(spark, sf))
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "measurement_concept_id" in line][0]
-    assert "In(measurement_concept_id" in scan and "In(unit_concept_id" in scan
-    assert "range_low" not in scan.split("ReadSchema")[1]
+    scans = _scan_details(jobs.hyperkalemia_lab(spark, sf), "measurement_concept_id")
+    assert scans
+    for scan in scans:
+        pushed = [line for line in scan.splitlines() if line.startswith("PushedFilters")][0]
+        assert "In(measurement_concept_id" in pushed and "In(unit_concept_id" in pushed
+        schema = [line for line in scan.splitlines() if line.startswith("ReadSchema")][0]
+        assert "range_low" not in schema
 
 
 def test_window_join_is_keyed_on_person_and_bucket(spark, sf):
