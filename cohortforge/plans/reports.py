@@ -1,7 +1,10 @@
 """Reports over a label table: outcome prevalence and lab distributions.
 
-Both reduce the table with one aggregation over all columns at once and then
-unpivot, so the label table is read once.
+Each reads the label table once. Prevalence and the approximate distribution
+reduce it with one aggregation over all columns at once and then unpivot. The
+exact distribution counts equal values per column first and ranks them with
+:func:`cohortforge.operators.quantiles.exact_quantiles`, so no task ever holds
+a whole column.
 """
 
 from __future__ import annotations
@@ -11,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortforge.operators.quantiles import exact_quantiles
+from cohortforge.session import reuse
+
 QUANTILES = (0.5, 0.025, 0.975)
 
 
@@ -51,25 +57,46 @@ def lab_distribution(labeled: DataFrame, columns: Sequence[str] | None = None, e
     """Per extreme column: ``pct_measured``, ``median``, ``q025`` and ``q975``.
 
     With ``exact`` the percentiles interpolate linearly between order
-    statistics and all four figures are rounded to one decimal, halves to even.
-    Otherwise they are approximate (each an actual value whose rank is within
+    statistics and all four figures are rounded to one decimal, halves to even;
+    they are found by rank over value counts, in a few passes. Otherwise they
+    are approximate (each an actual value whose rank is within
     ``n / accuracy`` of the exact rank) and nothing is rounded; that variant
-    keeps a bounded sketch per task and suits very large label tables.
+    is one pass with a bounded sketch per task.
     """
     cols = list(columns) if columns is not None else extreme_columns(labeled)
+    if exact:
+        return _exact_distribution(labeled, cols)
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in cols:
         aggs.append(F.count(F.col(c)).alias(f"{c}__measured"))
-        if exact:
-            aggs.append(F.percentile(F.col(c), list(QUANTILES)).alias(f"{c}__q"))
-        else:
-            aggs.append(F.percentile_approx(F.col(c), list(QUANTILES), accuracy).alias(f"{c}__q"))
+        aggs.append(F.percentile_approx(F.col(c), list(QUANTILES), accuracy).alias(f"{c}__q"))
     totals = labeled.agg(*aggs)
     fields = ["pct_measured", "median", "q025", "q975"]
     for c in cols:
-        pct = F.col(f"{c}__measured") / F.col("_n") * F.lit(100.0)
+        pct = F.try_divide(F.col(f"{c}__measured"), F.col("_n")) * F.lit(100.0)
         figures = [pct] + [F.col(f"{c}__q")[i] for i in range(len(QUANTILES))]
         for name, fig in zip(fields, figures):
-            fig = fig.cast("double")
-            totals = totals.withColumn(f"{c}__{name}", F.bround(fig, 1) if exact else fig)
+            totals = totals.withColumn(f"{c}__{name}", fig.cast("double"))
     return _unpivot(totals, cols, fields, "component")
+
+
+def _exact_distribution(labeled: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Exact coverage and percentiles, rounded to one decimal, halves to even.
+
+    The table is turned into (column, value) counts, NULL included, once;
+    those counts are stored (or cached) because the quantile operator reads
+    them twice. Coverage is the non-NULL count over all rows.
+    """
+    spark = labeled.sparkSession
+    pairs = F.array(*[F.struct(F.lit(c).alias("component"), F.col(c).cast("double").alias("value")) for c in cols])
+    long = labeled.select(F.explode(pairs).alias("_r")).select("_r.*")
+    counts = reuse(long.groupBy("component", "value").agg(F.count(F.lit(1)).alias("_cnt")))
+    rows = counts.groupBy("component").agg(F.sum("_cnt").alias("_all"))
+    found = exact_quantiles(counts.where(F.col("value").isNotNull()), "component", "value", "_cnt", QUANTILES)
+    names = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "_pos int, component string")
+    out = names.join(rows, "component", "left").join(found, "component", "left")
+    pct = F.try_divide(F.coalesce(F.col("n"), F.lit(0)).cast("double"), F.col("_all")) * F.lit(100.0)
+    figures = [pct] + [F.col(f"q{i}") for i in range(len(QUANTILES))]
+    fields = ["pct_measured", "median", "q025", "q975"]
+    return (out.orderBy("_pos")
+            .select("component", *[F.bround(fig.cast("double"), 1).alias(name) for name, fig in zip(fields, figures)]))
