@@ -29,7 +29,6 @@ from cohortforge.operators.units import Conversion, accepted_units, convert, is_
 from cohortforge.operators.windows import aggregate_windows, lookback_minimum
 from cohortforge.plans.cohorts import Cohort
 from cohortforge.plans.flowsheets import FlowsheetMatch, tagged_flowsheet_values
-from cohortforge.session import reuse
 from cohortforge.sources.catalog import Source
 
 # Creatinine: micromoles per liter per milligram per deciliter is 1 / 0.0113122.
@@ -150,17 +149,17 @@ def measured_values(source: Source, spec: LabSpec) -> DataFrame:
 NEUTROPHIL_TAG = "_neutrophil_count"
 
 
-def lab_values(source: Source, specs: Sequence[LabSpec], flowsheets: DataFrame | None = None,
-               share: bool = False) -> DataFrame:
+def lab_values(source: Source, specs: Sequence[LabSpec], flowsheets: DataFrame | None = None) -> DataFrame:
     """Long lab rows ``person_id, measurement_datetime, tag, value, min_value, range_low, range_high``.
 
     Measured labs come from one tagged scan of ``measurement``; with an
     extract, flowsheet results of the labs that define a match are added
     (duplicates kept); the neutrophil count is added when requested. The
     concept sets of all requested labs are expanded and fetched together, and
-    ``measurement`` is read once, filtered at the scan to every concept they
-    need. With ``share`` that subset is kept (checkpointed when a checkpoint
-    folder is set) because several branches read it.
+    every read of ``measurement`` is filtered at the scan to the concepts they
+    need. Branches that read it again (the neutrophil count, the creatinine
+    baseline) scan the Parquet files again with the same pushed filters, which
+    costs less than writing the subset out and reading it back.
     """
     spark = source.spark
     measured = [s for s in specs if not s.derived_count]
@@ -177,8 +176,6 @@ def lab_values(source: Source, specs: Sequence[LabSpec], flowsheets: DataFrame |
         if derived:
             needed |= set(WHITE_CELL_CONCEPTS) | set(BAND_CONCEPTS)
         facts = facts.where(isin_ids(F.col("measurement_concept_id"), sorted(needed)))
-    if share:
-        facts = reuse(facts)
     parts = []
     if measured:
         units = sorted({u for s in measured for u in accepted_units(s.conversions)})
@@ -265,9 +262,7 @@ def lab_labels(cohort: Cohort, source: Source, specs: Sequence[LabSpec] = LAB_SP
     and its other columns NULL, so "never measured" is also 0.
     """
     relative = [s for s in specs if s.relative]
-    several_readers = bool(relative) or (any(s.derived_count for s in specs) and
-                                         any(not s.derived_count for s in specs))
-    values = lab_values(source, specs, flowsheets, share=several_readers)
+    values = lab_values(source, specs, flowsheets)
     windows = cohort.keys()
     carry: list[str] = []
     baseline = F.lit(None).cast("double")
