@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.time import calendar_days
+from cohortforge.operators.intervals import next_start
 from cohortforge.operators.windows import first_event
 from cohortforge.plans.cohorts import Cohort
 from cohortforge.sources.catalog import Source
@@ -97,9 +98,8 @@ def readmission_label(cohort: Cohort, source: Source | None = None, days: int =
     date; the label is 1 for a gap of 0 to ``days``. A person's last row gets 0
     and NULL. Run it on the full cohort, before any sampling.
     """
-    order = Window.partitionBy(cohort.spec.person).orderBy(F.col(cohort.start), F.col(cohort.end))
-    nxt = F.lead(F.col(cohort.start)).over(order)
-    gap = calendar_days(F.col(cohort.end), nxt)
-    out = cohort.keys().withColumn("readmission_window", gap)
+    with_next = next_start(cohort.keys(), [cohort.spec.person], cohort.start, cohort.end, "_next_start")
+    gap = calendar_days(F.col(cohort.end), F.col("_next_start"))
+    out = with_next.withColumn("readmission_window", gap)
     label = F.coalesce(F.col("readmission_window").between(0, days), F.lit(False)).cast("long")
     return out.select(*cohort.key, label.alias(f"readmission_{days}_label"), "readmission_window")

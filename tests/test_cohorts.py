@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortforge.operators.intervals import merge_intervals
+from cohortforge.operators.intervals import merge_intervals, next_start
 from cohortforge.plans import cohorts
 from tables import cohort, frame, source, ts
 
@@ -144,3 +146,39 @@ def test_prediction_id_is_a_function_of_the_key(spark):
     again = [r.prediction_id for r in cohorts.assign_row_id(cohorts.Cohort(c.df.repartition(3).sort("person_id",
                                                                                                   "discharge_date"))).collect()]
     assert len(set(ids)) == 3 and sorted(ids) == sorted(again)
+
+
+hourly_lists = st.lists(st.tuples(st.integers(1, 3), st.integers(0, 24 * 6), st.integers(1, 40)),
+                        min_size=1, max_size=40)
+
+
+def _hours(spark, rows):
+    return frame(spark, "visit_occurrence", [visit(i, p, ts(0) + timedelta(hours=s), ts(0) + timedelta(hours=s + d))
+                                             for i, (p, s, d) in enumerate(rows)])
+
+
+@pytest.mark.parametrize("unit", ["day", "month"])
+@settings(max_examples=20, deadline=None)
+@given(rows=hourly_lists)
+def test_merge_within_and_across_days_matches_brute_force(spark, unit, rows):
+    merged = merge_intervals(_hours(spark, rows), ["person_id"], "visit_start_datetime", "visit_end_datetime",
+                             unit=unit)
+    got = sorted((r.person_id, int((r.visit_start_datetime - ts(0)).total_seconds() // 3600),
+                  int((r.visit_end_datetime - ts(0)).total_seconds() // 3600)) for r in merged.collect())
+    want = sorted((p, s, e) for p in {r[0] for r in rows}
+                  for s, e in _brute_force([(s, s + d) for q, s, d in rows if q == p]))
+    assert got == want
+
+
+@settings(max_examples=20, deadline=None)
+@given(rows=hourly_lists)
+def test_next_start_matches_brute_force(spark, rows):
+    keys = sorted({(p, s, s + d) for p, s, d in rows})
+    df = _hours(spark, [(p, s, e - s) for p, s, e in keys]).select("person_id", "visit_start_datetime",
+                                                                 "visit_end_datetime")
+    got = {(r.person_id, r.visit_start_datetime, r.visit_end_datetime): r.next_start
+           for r in next_start(df, "person_id", "visit_start_datetime", "visit_end_datetime").collect()}
+    for i, (p, s, e) in enumerate(keys):
+        later = [k for k in keys[i + 1:] if k[0] == p]
+        want = ts(0) + timedelta(hours=later[0][1]) if later else None
+        assert got[(p, ts(0) + timedelta(hours=s), ts(0) + timedelta(hours=e))] == want
