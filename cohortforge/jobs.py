@@ -354,6 +354,19 @@ def create_label_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return labeling.label_cohort(cohort, s)
 
 
+def create_label_table_with_flowsheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The label table with flowsheet lab results added to the six lab labelers that can use them.
+
+    Sites that chart some labs only in flowsheets need this. The extract is
+    the stored one (made once per source and reused). The neutrophil count
+    takes no flowsheet rows.
+    """
+    s = _source(spark, source_dir)
+    extract = extract_flowsheet_table(spark, source_dir)
+    cohort = cohorts.Cohort(reuse(cohorts.admission_cohort(s)))
+    return labeling.label_cohort(cohort, s, flowsheets=extract)
+
+
 def outcome_prevalence_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.outcome_prevalence(create_label_table(spark, source_dir))
 

@@ -380,7 +380,7 @@ DEFAULT_ORDER = ("age", "sex", "race", "mortality", "los_7", "icu_admission", "h
                  "thrombocytopenia_dx", "neutropenia_dx")
 
 
-def labeler_ctes(labeler: str) -> list[str]:
+def labeler_ctes(labeler: str, flowsheets: bool = False) -> list[str]:
     if labeler == "age":
         return [AGE_CTE]
     if labeler == "sex":
@@ -396,7 +396,7 @@ def labeler_ctes(labeler: str) -> list[str]:
     if labeler == "readmission_30":
         return [READMISSION_CTE]
     if labeler in LABS:
-        return lab_label_ctes(labeler)
+        return lab_label_ctes(labeler, flowsheets)
     return dx_ctes(labeler, DIAGNOSES[labeler])
 
 
@@ -407,12 +407,17 @@ LABEL_COLUMNS = {
 }
 
 
-def label_table_sql(labelers: tuple[str, ...] = DEFAULT_ORDER, name: str = "label_table") -> tuple[list[str], str]:
-    """CTEs of the chosen labelers and one ``name`` CTE joining them to the admissions."""
-    ctes: list[str] = []
+def label_table_sql(labelers: tuple[str, ...] = DEFAULT_ORDER, name: str = "label_table",
+                    flowsheets: bool = False) -> tuple[list[str], str]:
+    """CTEs of the chosen labelers and one ``name`` CTE joining them to the admissions.
+
+    With ``flowsheets`` the extract comes first and the lab labelers that can
+    use it add its rows.
+    """
+    ctes: list[str] = [FLOWSHEET_EXTRACT_CTE] if flowsheets else []
     joins = []
     for lab in labelers:
-        ctes += labeler_ctes(lab)
+        ctes += labeler_ctes(lab, flowsheets)
         joins.append(f"LEFT JOIN {lab} USING (person_id, admit_date, discharge_date)")
     ctes.append(f"{name} AS (SELECT * FROM admissions {' '.join(joins)})")
     return ctes, name
@@ -437,8 +442,8 @@ def _label_table_columns() -> list[str]:
     return cols
 
 
-def _label_table_query() -> str:
-    ctes, name = label_table_sql()
+def _label_table_query(flowsheets: bool = False) -> str:
+    ctes, name = label_table_sql(flowsheets=flowsheets)
     return _with(ctes, f"SELECT person_id, admit_date, discharge_date, {', '.join(_label_table_columns())} FROM {name}")
 
 
@@ -537,6 +542,7 @@ FROM admissions a LEFT JOIN aki_base_lookback lb
     "create_label_subset": _with([LOS_CTE, MORTALITY_CTE], """SELECT l.*, m.mortality_label, m.death_date
 FROM los_7 l JOIN mortality m USING (person_id, admit_date, discharge_date)"""),
     "create_label_table": _label_table_query(),
+    "create_label_table_with_flowsheets": _label_table_query(flowsheets=True),
     "outcome_prevalence_report": _prevalence_query(),
     "lab_distribution_report": _distribution_query(),
 }
