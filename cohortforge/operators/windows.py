@@ -99,11 +99,23 @@ def aggregate_windows(cohort: DataFrame, events: DataFrame, time_col: str, aggs:
                       bucket_days: int = DEFAULT_BUCKET_DAYS, carry: Sequence[str] = ()) -> DataFrame:
     """One row per cohort key with ``aggs`` computed over the events in its span.
 
-    ``carry`` columns of the cohort may be used inside ``aggs``.
+    ``carry`` columns of the cohort may be used inside ``aggs``. Every window
+    appears once, so ``aggs`` must ignore rows whose event columns are NULL
+    (min, max, ``min_by`` on a NULL-guarded key and the like).
+
+    The pairs come from an inner join, and each window adds one row with NULL
+    event columns before the grouping. An inner join lets adaptive execution
+    split a hot (person, bucket) partition of the event side, or broadcast the
+    window side when it turns out small; with the windows preserved by an
+    outer join it could do neither. The union costs no extra shuffle: the one
+    grouping by the window key, partially aggregated, does all of it.
     """
-    joined = join_events(cohort, events, time_col, spec, lookback_days, until_start, "left",
-                         bucket_days, carry)
-    return joined.groupBy(*spec.key).agg(*aggs)
+    pairs = join_events(cohort, events, time_col, spec, lookback_days, until_start, "inner",
+                        bucket_days, carry)
+    own = set(spec.key) | set(carry)
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in pairs.schema.fields if f.name not in own]
+    empty = cohort.select(*spec.key, *carry, *nulls)
+    return pairs.unionByName(empty).groupBy(*spec.key).agg(*aggs)
 
 
 def first_event(cohort: DataFrame, events: DataFrame, time_col: str, spec: WindowSpec = WindowSpec(),
