@@ -8,7 +8,10 @@ nothing measured are dropped.
 
 The rows of one (person, time) are gathered by one aggregation over a single
 scan; the combinations are then built with array functions inside the task.
-Groups are as fine as a single timestamp of one patient.
+Groups are as fine as a single timestamp of one patient, and each series is
+gathered as a set: the result keeps distinct combinations only, so repeated
+results are dropped map-side, before the shuffle, and a group holds no more
+than its distinct values.
 """
 
 from __future__ import annotations
@@ -54,11 +57,11 @@ def neutrophil_count(measurement: DataFrame, neutrophil_ids: list[int] | DataFra
     x = F.col("value_as_number")
     w_value = F.when(F.col("u") == PER_MICROLITER, x / F.lit(1000.0)).otherwise(x)
     grouped = rows.groupBy("person_id", "measurement_datetime").agg(
-        F.collect_list(F.when(F.col("is_w"), F.struct(w_value.alias("w")))).alias("ws"),
-        F.collect_list(F.when(F.col("is_n"), F.struct(x.alias("x"), F.col("u").alias("u"),
+        F.collect_set(F.when(F.col("is_w"), F.struct(w_value.alias("w")))).alias("ws"),
+        F.collect_set(F.when(F.col("is_n"), F.struct(x.alias("x"), F.col("u").alias("u"),
                                                        F.col("range_low").alias("lo"),
                                                        F.col("range_high").alias("hi")))).alias("ns"),
-        F.collect_list(F.when(F.col("is_b"), F.struct(x.alias("x"), F.col("u").alias("u"),
+        F.collect_set(F.when(F.col("is_b"), F.struct(x.alias("x"), F.col("u").alias("u"),
                                                        F.col("c").alias("c")))).alias("bs"),
     )
     null_w = "array(named_struct('w', CAST(NULL AS DOUBLE)))"
