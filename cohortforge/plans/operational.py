@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions.time import calendar_days
 from cohortforge.operators.intervals import next_start
-from cohortforge.operators.windows import first_event
+from cohortforge.operators.windows import WindowSpec, aggregate_windows, first_event
 from cohortforge.plans.cohorts import Cohort
 from cohortforge.sources.catalog import Source
 
@@ -48,18 +48,23 @@ def mortality_label(cohort: Cohort, source: Source) -> DataFrame:
     window's bounds, both included. ``death_date`` is the earliest such date,
     else the person's earliest death date, so several death rows never repeat
     a cohort row.
+
+    No window is paired with all of its person's death rows. The earliest date
+    inside is found by the bucketed window join over the windows' calendar
+    dates, and the earliest date overall by one partially combined minimum per
+    person; both are joined back on keys that are unique on their side.
     """
     death = source.table("death").select("person_id", "death_date")
-    joined = cohort.keys().join(death, "person_id", "left")
-    dd = F.col("death_date")
-    inside = dd.between(F.to_date(F.col(cohort.start)), F.to_date(F.col(cohort.end)))
-    agg = joined.groupBy(*cohort.key).agg(
-        F.max(F.when(inside, F.lit(1)).otherwise(F.lit(0))).alias("_in"),
-        F.min(F.when(inside, dd)).alias("_first_in"),
-        F.min(dd).alias("_first"),
-    )
-    return agg.select(*cohort.key, F.coalesce(F.col("_in"), F.lit(0)).cast("long").alias("mortality_label"),
-                      F.coalesce(F.col("_first_in"), F.col("_first")).alias("death_date"))
+    person = cohort.spec.person
+    days = WindowSpec(start="_first_day", end="_last_day", person=person)
+    keys = cohort.keys().select(*cohort.key, F.to_date(F.col(cohort.start)).alias("_first_day"),
+                                F.to_date(F.col(cohort.end)).alias("_last_day"))
+    inside = aggregate_windows(keys.select(*days.key), death.withColumnRenamed("person_id", person), "death_date",
+                               [F.min("death_date").alias("_first_in")], days)
+    first = death.groupBy(F.col("person_id").alias(person)).agg(F.min("death_date").alias("_first"))
+    joined = keys.join(inside, days.key, "left").join(first, person, "left")
+    return joined.select(*cohort.key, F.col("_first_in").isNotNull().cast("long").alias("mortality_label"),
+                         F.coalesce(F.col("_first_in"), F.col("_first")).alias("death_date"))
 
 
 def los_columns(cohort: Cohort, days: int = 7) -> list[Column]:

@@ -167,6 +167,20 @@ def test_mortality_dates(spark):
     assert (rows[4].mortality_label, rows[4].death_date) == (0, None)
 
 
+def test_mortality_many_windows_and_repeated_deaths(spark):
+    d = dt.date
+    deaths = [dict(person_id=5, death_date=x) for x in
+              (d(2022, 1, 3), d(2022, 1, 3), d(2022, 1, 20), d(2022, 1, 20), d(2021, 12, 1), None)]
+    windows = [(5, ts(3, 23), ts(5)), (5, ts(10), ts(20, 0, 1)), (5, ts(21), ts(25)), (5, ts(6), None)]
+    c = cohort(spark, windows)
+    rows = {r.admit_date: r for r in operational.mortality_label(c, source(spark, death=deaths)).collect()}
+    assert len(rows) == 4
+    assert (rows[ts(3, 23)].mortality_label, rows[ts(3, 23)].death_date) == (1, d(2022, 1, 3))
+    assert (rows[ts(10)].mortality_label, rows[ts(10)].death_date) == (1, d(2022, 1, 20))
+    assert (rows[ts(21)].mortality_label, rows[ts(21)].death_date) == (0, d(2021, 12, 1))
+    assert (rows[ts(6)].mortality_label, rows[ts(6)].death_date) == (0, d(2021, 12, 1))
+
+
 def test_length_of_stay_counts_dates(spark):
     c = cohort(spark, [(1, ts(1, 23, 59), ts(8, 0, 1)), (2, ts(1), None)])
     rows = {r.person_id: r for r in operational.los_label(c).collect()}
