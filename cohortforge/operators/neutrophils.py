@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortforge.operators.concepts import isin_ids
+
 # White-cell count concepts (no descendants) and their units: 8848 and 8961 are
 # thousands per microliter, 8647 is per microliter.
 WHITE_CELL_CONCEPTS = (3000905, 4298431, 3010813)
@@ -50,7 +52,13 @@ def neutrophil_count(measurement: DataFrame, neutrophil_ids: list[int] | DataFra
     concept, unit = F.col("measurement_concept_id"), F.col("unit_concept_id")
     is_w = concept.isin(list(WHITE_CELL_CONCEPTS)) & unit.isin(list(WHITE_CELL_UNITS))
     is_b = concept.isin(list(BAND_CONCEPTS))
-    is_n = concept.isin(sorted(set(neutrophil_ids))) & unit.isin(list(NEUTROPHIL_UNITS))
+    if isinstance(neutrophil_ids, DataFrame):  # a set too large to fetch is joined instead
+        listed = neutrophil_ids.select(F.col("concept_id").alias("measurement_concept_id"), F.lit(True).alias("_listed"))
+        measurement = measurement.join(listed.distinct(), "measurement_concept_id", "left")
+        in_set = F.coalesce(F.col("_listed"), F.lit(False))
+    else:
+        in_set = isin_ids(concept, neutrophil_ids)
+    is_n = in_set & unit.isin(list(NEUTROPHIL_UNITS))
     rows = measurement.where(is_w | is_b | is_n).select(
         "person_id", "measurement_datetime", "value_as_number", "range_low", "range_high",
         is_w.alias("is_w"), is_b.alias("is_b"), is_n.alias("is_n"), concept.alias("c"), unit.alias("u"))

@@ -107,13 +107,13 @@ def admission_cohort(source: Source, min_stay_hour: int | str | None = None, whe
 
 def _key_text(cohort: Cohort) -> list[Column]:
     person = F.coalesce(F.col(cohort.spec.person).cast("string"), F.lit(""))
-    times = [F.coalesce(F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("")) for c in
+    times = [F.coalesce(F.col(c).cast("timestamp_ntz").cast("string"), F.lit("")) for c in
              (cohort.start, cohort.end)]
     return [person, *times]
 
 
 def key_hash(cohort: Cohort) -> Column:
-    """md5 of ``person_id|start|end`` with times written to the microsecond."""
+    """md5 of ``person_id|start|end`` with zone-free times, so the session's zone does not matter."""
     return F.md5(F.concat_ws("|", *_key_text(cohort)))
 
 

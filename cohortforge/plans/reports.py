@@ -43,11 +43,11 @@ def outcome_prevalence(labeled: DataFrame, columns: Sequence[str] | None = None)
     """
     cols = list(columns) if columns is not None else label_columns(labeled)
     aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.sum(F.when(F.col(c) == 1, F.lit(1)).otherwise(F.lit(0))).cast("long").alias(f"{c}__n_positive")
+    aggs += [F.count(F.when(F.col(c) == 1, F.lit(1))).alias(f"{c}__n_positive")
              for c in cols]
     totals = labeled.agg(*aggs)
     for c in cols:
-        pct = F.col(f"{c}__n_positive") / F.col("_n") * F.lit(100.0)
+        pct = F.try_divide(F.col(f"{c}__n_positive"), F.col("_n")) * F.lit(100.0)
         totals = totals.withColumn(f"{c}__pct_positive", F.bround(pct, 1))
     return _unpivot(totals, cols, ["n_positive", "pct_positive"], "outcome")
 

@@ -2,7 +2,7 @@
 
 The SQL reads the source tables as views named after them. It is written
 independently of the Spark plans (an endpoint sweep for merging, ranking
-windows for first crossings, the full outer joins for neutrophil alignment),
+windows for first crossings, a table of scales for neutrophil counts),
 and restates the clinical constants rather than importing them, so one mistake
 cannot pass on both sides.
 """

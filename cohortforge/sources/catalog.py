@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortforge.schemas import REQUIRED_COLUMNS, declared_schema, require_valid, schema_report
 
@@ -98,11 +99,11 @@ def read_file(spark: SparkSession, path: str, columns: list[str] | None = None,
         df = spark.read.options(**options).parquet(path)
     elif fmt == "csv":
         reader = spark.read.options(**{"header": "true", **options})
-        if table is not None:
-            reader = reader.schema(declared_schema(table))
+        if table is not None:  # columns go by their header name, in whatever order they are stored
+            df = reader.csv(path)
+            df = df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in declared_schema(table)])
         else:
-            reader = reader.option("inferSchema", "true")
-        df = reader.csv(path)
+            df = reader.option("inferSchema", "true").csv(path)
     else:
         raise ValueError(f"unsupported file format {format!r}; use parquet or csv")
     return df.select(*columns) if columns is not None else df
@@ -125,6 +126,14 @@ def run_sql(spark: SparkSession, query: str, tables: dict[str, DataFrame] | Sour
                 continue
     else:
         mapping = dict(tables or {})
-    for name, df in mapping.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+    own = {name: spark.table(name) for name in mapping
+           if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary}
+    try:
+        for name, df in mapping.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(query)
+    finally:  # the plan is fixed by now; the caller's own views come back
+        for name in mapping:
+            spark.catalog.dropTempView(name)
+        for name, df in own.items():
+            df.createOrReplaceTempView(name)

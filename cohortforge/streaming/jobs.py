@@ -70,17 +70,21 @@ def stream_lab_normalize(measurements: DataFrame, concept: DataFrame, ancestor:
     are kept, as in the batch normalization.
     """
     rows = bounded_rows(expand_concepts(concept, ancestor, seeds), DEFAULT_MAX_IDS)
+    kept = measurements.where(F.col("unit_concept_id").isin(accepted_units(conversions)))
     if rows is None:
-        raise ValueError("concept set too large for a streaming filter")
-    kept = measurements.where(isin_ids(F.col("measurement_concept_id"), [r.concept_id for r in rows])
-                              & F.col("unit_concept_id").isin(accepted_units(conversions)))
+        listed = expand_concepts(concept, ancestor, seeds).select(F.col("concept_id").alias("measurement_concept_id"))
+        kept = kept.join(listed, "measurement_concept_id", "left_semi").select(*measurements.columns)
+    else:
+        kept = kept.where(isin_ids(F.col("measurement_concept_id"), [r.concept_id for r in rows]))
     return _start(normalize_units(kept, conversions), output_path, checkpoint_path, available_now)
 
 
 def _read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(state_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
