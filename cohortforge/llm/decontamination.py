@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.llm.common import keep_texts, map_texts
+from cohortforge.llm.common import keep_texts, map_texts, settle
 
 WORD = re.compile(r"\w+")
 PASSAGE_WORDS, STEP_WORDS = 32, 16
@@ -29,7 +29,7 @@ FIT_TASKS = 16
 MAX_TOPICS = 64
 COMMON_WEIGHT = 0.15
 """Words below this share of the highest weight are left out of passage vectors."""
-MIN_COSINE = 0.45
+MIN_COSINE = 0.6
 MIN_COVERED = 0.6
 MIN_ANSWER = 0.5
 ANSWER_SHARE = 0.2
@@ -79,7 +79,7 @@ def sum_over_texts(texts: DataFrame, shape: tuple[int, int], add: Callable[[str,
                 add(text or "", total)
         yield pa.RecordBatch.from_pydict({"part": [total.tobytes()]})
 
-    parts = texts.select("text").mapInArrow(run, "part binary").toLocalIterator()
+    parts = texts.select("text").mapInArrow(run, "part binary").collect()
     return sum((np.frombuffer(bytes(r["part"])).reshape(shape) for r in parts), start=np.zeros(shape))
 
 
@@ -118,7 +118,7 @@ def read_benchmark(docs: DataFrame, items: DataFrame, seed: int = 5) -> Benchmar
 
     # Range finding on passages A: the columns of A'(A R) span the leading topics; then A'A is solved within them.
     chosen = docs.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(FITTED_TEXTS)
-    sample = chosen.union(items.select("text")).repartition(FIT_TASKS)
+    sample = settle(chosen.union(items.select("text")).repartition(FIT_TASKS))
     size = min(MAX_TOPICS, max(1, len(bench.items)), len(words) + 1)
     start = np.random.default_rng(seed).standard_normal((len(words) + 1, size))
 
@@ -138,18 +138,23 @@ def read_benchmark(docs: DataFrame, items: DataFrame, seed: int = 5) -> Benchmar
     return bench
 
 
-def common_subsequence(item: np.ndarray, passage: list[int]) -> int:
-    """Length of the longest common subsequence, one bit per word of ``item``."""
+def word_masks(item: np.ndarray) -> dict[int, int]:
+    """For each word of an item, the places it stands at, one bit each."""
     masks: dict[int, int] = {}
     for at, word in enumerate(item.tolist()):
         masks[word] = masks.get(word, 0) | 1 << at
-    full = (1 << len(item)) - 1
+    return masks
+
+
+def common_subsequence(masks: dict[int, int], length: int, passage: list[int]) -> int:
+    """Length of the longest common subsequence of a passage and the item that ``masks`` describes."""
+    full = (1 << length) - 1
     open_ = full
     for word in passage:
         if word in masks:
             step = open_ & masks[word]
             open_ = ((open_ + step) | (open_ - step)) & full
-    return len(item) - open_.bit_count()
+    return length - open_.bit_count()
 
 
 def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -176,7 +181,8 @@ def leak_finder(bench: Benchmark) -> Callable[[list[str]], list[tuple]]:
         distinct = np.unique(item)
         rarest = distinct[np.argsort(-bench.weights[distinct], kind="stable")]
         answers.append(set(rarest[:max(1, round(ANSWER_SHARE * len(rarest)))].tolist()))
-    wanted, owners = unit(np.concatenate(parts)).T, np.array(owners)
+    wanted = unit(np.concatenate(parts)).T
+    masks, longest = [word_masks(item) for _, item in bench.items], max(len(item) for _, item in bench.items)
     # A passage that shares less weight than this with every item cannot cover enough of one.
     mass = np.array([bench.weights[np.unique(item)].sum() * min(1.0, PASSAGE_WORDS / len(item))
                      for _, item in bench.items])
@@ -192,13 +198,18 @@ def leak_finder(bench: Benchmark) -> Callable[[list[str]], list[tuple]]:
         used = heavy[rows]
         cosine = unit(bench.project(int(heavy.sum()), place[rows[used]], words[used], bench.topics)) @ wanted
         found: dict[int, float] = {}
-        for passage, part in zip(*np.nonzero(cosine >= MIN_COSINE)):
-            number = int(owners[part])
-            item_id, item = bench.items[number]
-            at = int(starts[heavy][passage])
-            region = numbers[max(0, at - len(item)):at + PASSAGE_WORDS + len(item)].tolist()
-            covered = common_subsequence(item, region) / len(item)
-            if covered >= MIN_COVERED and len(answers[number] & set(region)) >= MIN_ANSWER * len(answers[number]):
+        begins, seen, around = starts[heavy].tolist(), -1, set()
+        for passage, part in np.argwhere(cosine >= MIN_COSINE).tolist():
+            number, at = owners[part], begins[passage]
+            if passage != seen:
+                seen = passage
+                around = set(numbers[max(0, at - longest):at + PASSAGE_WORDS + longest].tolist())
+            if len(answers[number] & around) < MIN_ANSWER * len(answers[number]):
+                continue
+            length = len(bench.items[number][1])
+            region = numbers[max(0, at - length):at + PASSAGE_WORDS + length].tolist()
+            covered = common_subsequence(masks[number], length, region) / length
+            if covered >= MIN_COVERED and len(answers[number].intersection(region)) >= MIN_ANSWER * len(answers[number]):
                 found[number] = max(covered, found.get(number, 0.0))
         return [{"item_id": bench.items[n][0], "covered": c} for n, c in sorted(found.items())]
 
