@@ -12,16 +12,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.llm.common import keep_texts, map_texts, settle
 
 WORD = re.compile(r"\w+")
+PUNCTUATION = ".,;:!?\"'()-"
 PASSAGE_WORDS, STEP_WORDS = 32, 16
 FITTED_TEXTS = 4_000
 """Texts whose passages the decomposition is fitted on, besides all items: a uniform choice by hash."""
@@ -36,21 +38,44 @@ ANSWER_SHARE = 0.2
 """The rarest fifth of an item's distinct words stands for its answer."""
 
 
+class WordNumbers:
+    """Numbers the words of texts: 0 for those that are not in ``words``."""
+
+    def __init__(self, words: dict[str, int]):
+        self.words = words
+
+    def read(self, texts: list[str]) -> list[np.ndarray]:
+        """The number of each word of each text.
+
+        Most blank-separated tokens are one word between punctuation marks and
+        are looked up by Arrow; only the others are taken apart one by one.
+        """
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        tokens = pc.ascii_trim(split.flatten(), characters=PUNCTUATION)
+        found = pc.index_in(pc.utf8_lower(tokens), pa.array(list(self.words), pa.large_string()))
+        numbers = np.array([0, *self.words.values()])[found.fill_null(-1).to_numpy() + 1]
+        other = ~pc.utf8_is_alnum(tokens).to_numpy(zero_copy_only=False)
+        lengths = np.ones(len(numbers), dtype=np.int64)
+        known = self.words.get
+        parts = [[known(word, 0) for word in WORD.findall(token.lower())]
+                 for token in tokens.filter(pa.array(other)).to_pylist()]
+        lengths[other] = [len(part) for part in parts]
+        spread = np.repeat(numbers, lengths)
+        spread[np.repeat(other, lengths)] = [number for part in parts for number in part]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        bounds = ends[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        return [spread[start:end] for start, end in zip(bounds, bounds[1:])]
+
+
 @dataclass
 class Benchmark:
     """Items as word numbers, with the weight of each word and its place in the topic space."""
 
     items: list[tuple[int, np.ndarray]]
-    words: dict[str, int]
+    words: WordNumbers
     weights: np.ndarray
     topics: np.ndarray
 
-    def numbers(self, text: str) -> np.ndarray:
-        """The number of each word of a text, 0 for words in no item."""
-        found = WORD.findall(text.lower())
-        known = self.words.get
-        return np.array([known(word, 0) for word in found], dtype=np.int64)
-
     def passages(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts of all passages, and their words (passage number, word number) as a sparse 0/1 matrix."""
         starts = np.arange(0, max(1, len(numbers) - PASSAGE_WORDS + STEP_WORDS), STEP_WORDS)
@@ -63,20 +88,24 @@ class Benchmark:
 
     def project(self, count: int, rows: np.ndarray, words: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         """Weighted passages times ``matrix`` (a row per word)."""
-        out = np.zeros((count, matrix.shape[1]))
+        out = np.zeros((count, matrix.shape[1]), dtype=matrix.dtype)
         if len(rows):
             first = np.flatnonzero(np.diff(rows, prepend=-1))
             out[rows[first]] = np.add.reduceat(self.weights[words][:, None] * matrix[words], first, axis=0)
         return out
 
 
-def sum_over_texts(texts: DataFrame, shape: tuple[int, int], add: Callable[[str, np.ndarray], None]) -> np.ndarray:
-    """A matrix to which ``add`` adds each text's share; ``texts`` has few partitions, each of which sends one."""
+def sum_over_texts(texts: DataFrame, shape: tuple[int, int], words: WordNumbers,
+                   add: Callable[[np.ndarray, np.ndarray], None]) -> np.ndarray:
+    """A matrix to which ``add`` adds each text's share, given its word numbers.
+
+    ``texts`` has few partitions, each of which sends one matrix.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                add(text or "", total)
+            for numbers in words.read([text or "" for text in batch.column(0).to_pylist()]):
+                add(numbers, total)
         yield pa.RecordBatch.from_pydict({"part": [total.tobytes()]})
 
     parts = texts.select("text").mapInArrow(run, "part binary").collect()
@@ -85,12 +114,14 @@ def sum_over_texts(texts: DataFrame, shape: tuple[int, int], add: Callable[[str,
 
 def document_frequencies(docs: DataFrame, words: dict[str, int]) -> np.ndarray:
     """In how many documents each benchmark word occurs, counted over all of them."""
+    reader = WordNumbers(words)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(words) + 1, dtype=np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                own = words.keys() & set(WORD.findall((text or "").lower()))
-                seen[[words[w] for w in own]] += 1
+            for numbers in reader.read([text or "" for text in batch.column(0).to_pylist()]):
+                seen[np.unique(numbers)] += 1
+        seen[0] = 0
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_pydict({"word": used, "texts": seen[used]})
 
@@ -113,8 +144,8 @@ def read_benchmark(docs: DataFrame, items: DataFrame, seed: int = 5) -> Benchmar
     frequency = document_frequencies(docs, words)
     weights = np.log((frequency.max() + 2) / (frequency + 1))
     weights[0] = 0.0
-    bench = Benchmark([(i, np.array([words[w] for w in found])) for i, found in listed if found], words, weights,
-                      np.zeros((len(words) + 1, 1)))
+    bench = Benchmark([(i, np.array([words[w] for w in found])) for i, found in listed if found],
+                      WordNumbers(words), weights, np.zeros((len(words) + 1, 1)))
 
     # Range finding on passages A: the columns of A'(A R) span the leading topics; then A'A is solved within them.
     chosen = docs.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(FITTED_TEXTS)
@@ -122,18 +153,18 @@ def read_benchmark(docs: DataFrame, items: DataFrame, seed: int = 5) -> Benchmar
     size = min(MAX_TOPICS, max(1, len(bench.items)), len(words) + 1)
     start = np.random.default_rng(seed).standard_normal((len(words) + 1, size))
 
-    def onto_words(text: str, total: np.ndarray) -> None:
-        starts, rows, found = bench.passages(bench.numbers(text))
+    def onto_words(numbers: np.ndarray, total: np.ndarray) -> None:
+        starts, rows, found = bench.passages(numbers)
         np.add.at(total, found, bench.weights[found][:, None] * bench.project(len(starts), rows, found, start)[rows])
 
-    basis = np.linalg.qr(sum_over_texts(sample, start.shape, onto_words))[0]
+    basis = np.linalg.qr(sum_over_texts(sample, start.shape, bench.words, onto_words))[0]
 
-    def within(text: str, total: np.ndarray) -> None:
-        starts, rows, found = bench.passages(bench.numbers(text))
+    def within(numbers: np.ndarray, total: np.ndarray) -> None:
+        starts, rows, found = bench.passages(numbers)
         part = bench.project(len(starts), rows, found, basis)
         total += part.T @ part
 
-    inner = sum_over_texts(sample, (basis.shape[1],) * 2, within)
+    inner = sum_over_texts(sample, (basis.shape[1],) * 2, bench.words, within)
     bench.topics = basis @ np.linalg.eigh(inner)[1]
     return bench
 
@@ -172,6 +203,7 @@ def leak_finder(bench: Benchmark) -> Callable[[list[str]], list[tuple]]:
     """The search over a batch of texts."""
     if not bench.items:
         return lambda texts: [([],) for _ in texts]
+    bench = replace(bench, weights=bench.weights.astype(np.float32), topics=bench.topics.astype(np.float32))
     unit = lambda rows: rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
     parts, owners, answers = [], [], []
     for number, (_, item) in enumerate(bench.items):  # a long item is looked for by each of its passages
@@ -188,8 +220,7 @@ def leak_finder(bench: Benchmark) -> Callable[[list[str]], list[tuple]]:
                      for _, item in bench.items])
     least = 0.5 * MIN_COVERED * mass.min()
 
-    def leaks(text: str) -> list[dict]:
-        numbers = bench.numbers(text)
+    def leaks(numbers: np.ndarray) -> list[dict]:
         starts, rows, words = bench.passages(numbers)
         heavy = np.bincount(rows, bench.weights[words], len(starts)) >= least
         if not heavy.any():
@@ -213,7 +244,7 @@ def leak_finder(bench: Benchmark) -> Callable[[list[str]], list[tuple]]:
                 found[number] = max(covered, found.get(number, 0.0))
         return [{"item_id": bench.items[n][0], "covered": c} for n, c in sorted(found.items())]
 
-    return lambda texts: [(leaks(text),) for text in texts]
+    return lambda texts: [(leaks(numbers),) for numbers in bench.words.read(texts)]
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
