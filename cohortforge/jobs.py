@@ -347,11 +347,17 @@ def list_labelers(spark: SparkSession, source_dir: str) -> DataFrame:
     return labeling.list_labelers(spark, _source(spark, source_dir))
 
 
-def create_label_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The admission cohort with all 20 default labelers (126 columns)."""
+def create_label_table(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """The admission cohort with all 20 default labelers (126 columns), stored as ``table`` for the reports."""
     s = _source(spark, source_dir)
     cohort = cohorts.Cohort(reuse(cohorts.admission_cohort(s)))
-    return labeling.label_cohort(cohort, s)
+    sinks.ensure_namespace(spark, RESULTS)
+    return sinks.replace_table(labeling.label_cohort(cohort, s), table or f"{RESULTS}.labels_{_tag(source_dir)}")
+
+
+def _labels(spark: SparkSession, source_dir: str, table: str | None) -> DataFrame:
+    """The stored label table of that name, or a new one."""
+    return spark.table(table) if table else create_label_table(spark, source_dir)
 
 
 def create_label_table_with_flowsheets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -367,16 +373,27 @@ def create_label_table_with_flowsheets(spark: SparkSession, source_dir: str) ->
     return labeling.label_cohort(cohort, s, flowsheets=extract)
 
 
-def outcome_prevalence_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.outcome_prevalence(create_label_table(spark, source_dir))
+def outcome_prevalence_report(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    return reports.outcome_prevalence(_labels(spark, source_dir, table))
+
+
+def lab_distribution_report(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    return reports.lab_distribution(_labels(spark, source_dir, table))
 
 
-def lab_distribution_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.lab_distribution(create_label_table(spark, source_dir))
+def lab_distribution_approx(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    return reports.lab_distribution(_labels(spark, source_dir, table), exact=False)
 
 
-def lab_distribution_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.lab_distribution(create_label_table(spark, source_dir), exact=False)
+def dx_lab_agreement_report(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """How far diagnosis codes agree with lab results, by outcome and severity."""
+    return reports.dx_lab_agreement(_labels(spark, source_dir, table))
+
+
+def cohort_attrition_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits and patients left after each selection step, from raw visits to one admission per patient."""
+    s = _source(spark, source_dir)
+    return reports.cohort_attrition(s.table("visit_occurrence"), s.table("person"), cohorts.admission_cohort(s))
 
 
 # Flowsheets ------------------------------------------------------------------
@@ -385,12 +402,15 @@ def _extract(s: catalog.Source) -> DataFrame:
     return flowsheets.extract_flowsheets(s.table("observation"), s.table("concept"))
 
 
-def extract_flowsheet_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flowsheet extract, stored once per source and reused afterwards."""
+def extract_flowsheet_table(spark: SparkSession, source_dir: str, table: str | None = None,
+                            overwrite: bool = False) -> DataFrame:
+    """The flowsheet extract, stored once per source and reused until ``overwrite`` asks for a new one."""
     s = _source(spark, source_dir)
     sinks.ensure_namespace(spark, RESULTS)
-    return sinks.create_table_if_absent(spark, f"{RESULTS}.flowsheet_extract_{_tag(source_dir)}",
-                                        lambda: _extract(s))
+    name = table or f"{RESULTS}.flowsheet_extract_{_tag(source_dir)}"
+    if overwrite:
+        return sinks.replace_table(_extract(s), name)
+    return sinks.create_table_if_absent(spark, name, lambda: _extract(s))
 
 
 def flowsheet_lab_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -445,6 +465,13 @@ def create_table_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract_flowsheet_table(spark, source_dir)
 
 
+def export_admissions(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Export the admission cohort as Parquet files to ``path`` and read them back."""
+    path = path or _scratch(spark, "admissions-export")
+    sinks.export_parquet(cohorts.admission_cohort(_source(spark, source_dir)), path)
+    return spark.read.parquet(path)
+
+
 def union_tagged_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _source(spark, source_dir)
     return stacking.union_tagged({"visits": s.table("visit_occurrence"), "details": s.table("visit_detail")})
@@ -453,7 +480,7 @@ def union_tagged_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def _scratch(spark: SparkSession, what: str) -> str:
     return f"{ensure_checkpoint_location(spark)}/{what}-{uuid.uuid4().hex[:12]}"
 
-# Streaming -------------------------------------------------------------------
+# Streaming: calling a job again with the same folder adds only what arrived since ---
 
 
 def _table_glob(source_dir: str, table: str) -> str:
@@ -461,21 +488,23 @@ def _table_glob(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parque[t]"
 
 
-def stream_flowsheet_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flatten ``observation`` as a stream into a fresh output folder and read the result."""
+def stream_flowsheet_extract(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Flatten ``observation`` as a stream into ``folder`` (default: a new one) and read the result."""
     from cohortforge.streaming import jobs as streaming
     s = _source(spark, source_dir)
-    out, chk = _scratch(spark, "flowsheet-extract"), _scratch(spark, "flowsheet-extract-checkpoint")
+    folder = folder or _scratch(spark, "flowsheet-extract")
+    out, chk = f"{folder}/rows", f"{folder}/checkpoint"
     stream = streaming.read_stream(spark, _table_glob(source_dir, "observation"), s.table("observation").schema)
     streaming.run_to_end(lambda: streaming.stream_flowsheet_extract(stream, s.table("concept"), out, chk))
     return spark.read.parquet(out)
 
 
-def stream_lab_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_lab_normalize(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Normalize potassium rows of ``measurement`` as a stream and read the appended result."""
     from cohortforge.streaming import jobs as streaming
     s = _source(spark, source_dir)
-    out, chk = _scratch(spark, "lab-normalize"), _scratch(spark, "lab-normalize-checkpoint")
+    folder = folder or _scratch(spark, "lab-normalize")
+    out, chk = f"{folder}/rows", f"{folder}/checkpoint"
     stream = streaming.read_stream(spark, _table_glob(source_dir, "measurement"), s.table("measurement").schema)
     spec = labs.HYPERKALEMIA
     streaming.run_to_end(lambda: streaming.stream_lab_normalize(
@@ -483,15 +512,15 @@ def stream_lab_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def stream_admission_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_admission_merge(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Maintain the admission cohort from ``visit_occurrence`` as a stream and read it."""
     from cohortforge.streaming import jobs as streaming
     s = _source(spark, source_dir)
-    state, chk = _scratch(spark, "admissions"), _scratch(spark, "admissions-checkpoint")
+    folder = folder or _scratch(spark, "admissions")
     stream = streaming.read_stream(spark, _table_glob(source_dir, "visit_occurrence"),
                                    s.table("visit_occurrence").schema)
-    streaming.run_to_end(lambda: streaming.stream_admission_merge(stream, s.table("person"), state, chk))
-    return streaming.read_admissions(spark, state)
+    streaming.run_to_end(lambda: streaming.stream_admission_merge(stream, s.table("person"), folder))
+    return streaming.read_admissions(spark, folder)
 
 
 # Own additions -----------------------------------------------------------------

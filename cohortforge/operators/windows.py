@@ -96,12 +96,14 @@ def events_in_window(cohort: DataFrame, events: DataFrame, time_col: str, spec:
 
 def aggregate_windows(cohort: DataFrame, events: DataFrame, time_col: str, aggs: Sequence[Column],
                       spec: WindowSpec = WindowSpec(), lookback_days: int = 0, until_start: bool = False,
-                      bucket_days: int = DEFAULT_BUCKET_DAYS, carry: Sequence[str] = ()) -> DataFrame:
+                      bucket_days: int = DEFAULT_BUCKET_DAYS, carry: Sequence[str] = (),
+                      windows: DataFrame | None = None) -> DataFrame:
     """One row per cohort key with ``aggs`` computed over the events in its span.
 
     ``carry`` columns of the cohort may be used inside ``aggs``. Every window
     appears once, so ``aggs`` must ignore rows whose event columns are NULL
-    (min, max, ``min_by`` on a NULL-guarded key and the like).
+    (min, max, ``min_by`` on a NULL-guarded key and the like). ``windows`` may
+    name the same windows without the carried columns, where those are costly.
 
     The pairs come from an inner join, and each window adds one row with NULL
     event columns before the grouping. An inner join lets adaptive execution
@@ -112,9 +114,8 @@ def aggregate_windows(cohort: DataFrame, events: DataFrame, time_col: str, aggs:
     """
     pairs = join_events(cohort, events, time_col, spec, lookback_days, until_start, "inner",
                         bucket_days, carry)
-    own = set(spec.key) | set(carry)
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in pairs.schema.fields if f.name not in own]
-    empty = cohort.select(*spec.key, *carry, *nulls)
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in pairs.schema.fields if f.name not in spec.key]
+    empty = (cohort if windows is None else windows).select(*spec.key, *nulls)
     return pairs.unionByName(empty).groupBy(*spec.key).agg(*aggs)
 
 

@@ -287,7 +287,8 @@ def lab_labels(cohort: Cohort, source: Source, specs: Sequence[LabSpec] = LAB_SP
             abnormal = abnormal & (v < F.lit(s.abnormal_cap))
         side = "max" if s.abnormal_side == "high" else "min"
         aggs.append(first_crossing(mine & abnormal, t, v, side, limit).alias(f"_{s.labeler_id}_abnormal"))
-    out = aggregate_windows(windows, values, "measurement_datetime", aggs, cohort.spec, carry=carry)
+    out = aggregate_windows(windows, values, "measurement_datetime", aggs, cohort.spec, carry=carry,
+                            windows=cohort.keys())
     cols = []
     for s in specs:
         cols.append(F.col(f"{s.labeler_id}_{s.extreme}"))

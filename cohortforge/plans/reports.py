@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.operators.quantiles import exact_quantiles
+from cohortforge.plans.cohorts import INPATIENT_VISIT_CONCEPTS
+from cohortforge.plans.labs import LAB_SPECS
 from cohortforge.session import reuse
 
 QUANTILES = (0.5, 0.025, 0.975)
@@ -100,3 +102,52 @@ def _exact_distribution(labeled: DataFrame, cols: Sequence[str]) -> DataFrame:
     fields = ["pct_measured", "median", "q025", "q975"]
     return (out.orderBy("_pos")
             .select("component", *[F.bround(fig.cast("double"), 1).alias(name) for name, fig in zip(fields, figures)]))
+
+
+def dx_lab_agreement(labeled: DataFrame) -> DataFrame:
+    """Per outcome and lab tier: windows with both labels, one of them, or neither, and Cohen's kappa.
+
+    A patient who was never measured counts as not lab positive.
+    """
+    pairs = [(spec.labeler_id.removesuffix("_lab"), tier, f"{spec.labeler_id}_{tier}_label")
+             for spec in LAB_SPECS for tier in [*(t.name for t in spec.tiers), "abnormal"]]
+    counts = []
+    for outcome, tier, lab in pairs:
+        sick, coded = (F.coalesce(F.col(c) == 1, F.lit(False)) for c in (lab, f"{outcome}_dx_label"))
+        cells = {"n_both": sick & coded, "n_lab_only": sick & ~coded, "n_dx_only": ~sick & coded,
+                 "n_neither": ~sick & ~coded}
+        counts.append(F.struct(F.lit(outcome).alias("outcome"), F.lit(tier).alias("tier"),
+                               *[F.count_if(test).alias(name) for name, test in cells.items()]))
+    rows = labeled.agg(F.array(*counts).alias("_rows")).select(F.inline("_rows"))
+    a, b, c, d = (F.col(n).cast("double") for n in ("n_both", "n_lab_only", "n_dx_only", "n_neither"))
+    return rows.withColumn("kappa", F.try_divide(2 * (a * d - b * c), (a + b) * (b + d) + (a + c) * (c + d)))
+
+
+def cohort_attrition(visits: DataFrame, person: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Rows and patients left after each selection step, as ``position, step, n_rows, n_persons``.
+
+    Visits are counted per patient first, so that the join with ``person``
+    carries one row per patient.
+    """
+    start, end = F.col("visit_start_datetime"), F.col("visit_end_datetime")
+    inpatient = F.col("visit_concept_id").isin(list(INPATIENT_VISIT_CONCEPTS))
+    timed = inpatient & start.isNotNull() & end.isNotNull()
+    known = person.select("person_id").distinct().withColumn("_known", F.lit(True))
+    per_person = (visits.groupBy("person_id")
+                  .agg(F.count(F.lit(1)).alias("all_visits"), F.count_if(inpatient).alias("inpatient_type"),
+                       F.count_if(timed).alias("both_times"), F.count_if(timed & (end > start)).alias("positive_length"))
+                  .join(known, "person_id", "left"))
+    only_known = lambda name: F.when(F.col("_known"), F.col(name)).otherwise(0)
+    steps = per_person.select("person_id", F.array(
+        "all_visits", "inpatient_type", only_known("inpatient_type"), only_known("both_times"),
+        only_known("positive_length")).alias("_n")).select("person_id", F.posexplode("_n").alias("_at", "_n"))
+    stays = admissions.groupBy("person_id").agg(F.count(F.lit(1)).alias("_n"))
+    stays = stays.select("person_id", F.posexplode(F.array("_n", F.lit(1).cast("long"))).alias("_at", "_n"))
+    counted = (steps.unionByName(stays.withColumn("_at", F.col("_at") + 5)).where("_n > 0")
+               .groupBy("_at").agg(F.sum("_n").alias("n_rows"), F.count("person_id").alias("n_persons")))
+    names = F.array(*map(F.lit, ("all_visits", "inpatient_type", "known_person", "both_times", "positive_length",
+                                 "admissions", "one_per_person")))
+    listed = visits.sparkSession.range(1).select(F.posexplode(names).alias("_at", "step"))
+    return listed.join(counted, "_at", "left").select(
+        (F.col("_at") + 1).cast("long").alias("position"), "step",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_persons")])

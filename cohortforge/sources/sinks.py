@@ -1,8 +1,9 @@
 """Writing results: Parquet exports and named tables.
 
-Named tables are written to a fresh folder under their namespace and then
-pointed to, so a reader sees either the old rows or the new ones, never a
-half-written table, and a table can be replaced by rows computed from itself.
+Named tables are views of a fresh folder under their namespace. Replacing one is
+a single change of the view in the catalog, also when its columns change, so a
+reader sees either the old rows or the new ones, never a half-written table, and
+a table can be replaced by rows computed from itself.
 Earlier folders are left in place for the owner of the namespace to clean.
 """
 
@@ -12,6 +13,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import AtomicType
 
 
 def export_parquet(df: DataFrame, path: str, overwrite: bool = False, rows_per_file: int = 1_024_000,
@@ -61,10 +63,12 @@ def _write_version(df: DataFrame, location: str, table: str, partition_by: Seque
     return path
 
 
-def _create_at(spark: SparkSession, name: str, path: str, partition_by: Sequence[str] | None) -> None:
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
+def _point(df: DataFrame, name: str, path: str, how: str) -> DataFrame:
+    """Let ``name`` show the rows at ``path``, with the columns and types of ``df``."""
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
+                        if isinstance(f.dataType, AtomicType) else f"`{f.name}`" for f in df.schema.fields)
+    df.sparkSession.sql(how.format(name=name) + f" AS SELECT {columns} FROM parquet.`{path}`")
+    return df.sparkSession.table(name)
 
 
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
@@ -78,17 +82,9 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] | None =
     namespace, table = _split(name)
     location = _require_namespace(spark, namespace)
     path = _write_version(df, location, table, partition_by)
-    if spark.catalog.tableExists(f"{namespace}.{table}"):
-        old = spark.table(name).schema
-        new = spark.read.parquet(path).schema
-        same = [(f.name, f.dataType) for f in old.fields] == [(f.name, f.dataType) for f in new.fields]
-        if same and not partition_by:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            spark.catalog.refreshTable(name)
-            return spark.table(name)
-        spark.sql(f"DROP TABLE {name}")
-    _create_at(spark, name, path, partition_by)
-    return spark.table(name)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {name}")  # a table that something else made cannot become a view in place
+    return _point(df, name, path, "CREATE OR REPLACE VIEW {name}")
 
 
 def create_table_if_absent(spark: SparkSession, name: str, build: DataFrame | Callable[[], DataFrame],
@@ -104,5 +100,4 @@ def create_table_if_absent(spark: SparkSession, name: str, build: DataFrame | Ca
         return spark.table(name)
     df = build() if callable(build) else build
     path = _write_version(df, location, table, partition_by)
-    _create_at(spark, name, path, partition_by)
-    return spark.table(name)
+    return _point(df, name, path, "CREATE VIEW IF NOT EXISTS {name}")

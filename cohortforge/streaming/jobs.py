@@ -5,12 +5,12 @@
   sink appends exactly once (its commit log and the source offsets live in the
   checkpoint folder).
 * :func:`stream_admission_merge` keeps the admission cohort current. A late
-  visit can extend an admission or join two, so earlier output must be
-  replaced. The admissions are stored partitioned by a hash bucket of the
-  person; each micro-batch re-merges only the buckets its visits touch and
-  overwrites those partitions. Merging is idempotent, so a micro-batch that is
-  replayed after a failure, even one that had half-written its buckets, leaves
-  the same result.
+  visit can extend an admission or join two. Each micro-batch writes its own
+  merged intervals to a folder named for the batch, and reading merges what the
+  batches hold. Merging intervals again changes nothing, so earlier batches are
+  never touched: a batch that is stopped half-way and replayed replaces only
+  its own folder. Every some batches, one also takes in all that came before,
+  so that reading stays cheap.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from cohortforge.operators.units import Conversion, accepted_units, normalize_un
 from cohortforge.plans.cohorts import eligible_visits
 from cohortforge.plans.flowsheets import extract_flowsheets, vocabulary_names
 
-DEFAULT_BUCKETS = 256
+DEFAULT_FULL_EVERY = 50
+"""Every so many batches, one takes in all earlier ones."""
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
@@ -79,68 +80,70 @@ def stream_lab_normalize(measurements: DataFrame, concept: DataFrame, ancestor:
     return _start(normalize_units(kept, conversions), output_path, checkpoint_path, available_now)
 
 
-def _read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
+def _read_state(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """Stored intervals that together hold all visits so far, or of the batches earlier than ``before``.
+
+    The last batch may still be incomplete, so the rows start from the last
+    full batch before it.
+    """
     try:
-        return spark.read.parquet(state_path)
+        state = spark.read.parquet(f"{folder}/admissions")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+    if before is not None:
+        state = state.where(F.col("batch") < before)
+    last = state.agg(F.max("batch")).first()[0]
+    if last is None:
+        return None
+    full = state.where((F.col("full") == "true") & (F.col("batch") < last)).agg(F.max("batch")).first()[0]
+    return state if full is None else state.where(F.col("batch") >= full)
+
 
+def _merged(intervals: DataFrame) -> DataFrame:
+    return merge_intervals(intervals.select("person_id", "admit_date", "discharge_date"), ["person_id"],
+                           "admit_date", "discharge_date")
 
-def upsert_admissions(batch: DataFrame, state_path: str, staging_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a batch of eligible visits into the stored admissions, replacing touched buckets.
+
+def store_admissions(batch: DataFrame, batch_id: int, folder: str, full_every: int = DEFAULT_FULL_EVERY) -> None:
+    """Store a batch of eligible visits under its number, replacing only what an earlier try of it wrote.
 
     ``batch`` holds ``person_id, visit_start_datetime, visit_end_datetime``.
-    Only the person buckets present in the batch are read, re-merged and
-    overwritten; at most ``buckets`` bucket ids are fetched to prune the read.
     """
-    spark = batch.sparkSession
-    new = batch.select("person_id", "visit_start_datetime", "visit_end_datetime").withColumn(
-        "person_bucket", F.pmod(F.xxhash64("person_id"), F.lit(buckets)).cast("int"))
-    touched = [r.person_bucket for r in new.select("person_bucket").distinct().collect()]
-    if not touched:
-        return
-    combined = new
-    state = _read_state(spark, state_path)
-    if state is not None:
-        old = state.where(F.col("person_bucket").isin(touched)).select(
-            "person_id", F.col("admit_date").alias("visit_start_datetime"),
-            F.col("discharge_date").alias("visit_end_datetime"), "person_bucket")
-        combined = new.unionByName(old)
-    merged = merge_intervals(combined, ["person_bucket", "person_id"], "visit_start_datetime", "visit_end_datetime")
-    merged = merged.select("person_id", F.col("visit_start_datetime").alias("admit_date"),
-                           F.col("visit_end_datetime").alias("discharge_date"), "person_bucket")
-    merged.write.mode("overwrite").parquet(staging_path)
-    (spark.read.parquet(staging_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("person_bucket").parquet(state_path))
-
-
-def stream_admission_merge(visits: DataFrame, person: DataFrame, state_path: str, checkpoint_path: str,
-                           buckets: int = DEFAULT_BUCKETS, available_now: bool = True) -> StreamingQuery:
-    """Keep the admission cohort at ``state_path`` current as visits arrive.
-
-    Eligibility and merging are those of the batch cohort; ``person`` is a
-    static table. Read the result with :func:`read_admissions`.
+    rows = batch.groupBy("person_id", F.col("visit_start_datetime").alias("admit_date")).agg(
+        F.max("visit_end_datetime").alias("discharge_date"))
+    full = batch_id > 0 and batch_id % full_every == 0
+    if full:
+        earlier = _read_state(batch.sparkSession, folder, before=batch_id)
+        if earlier is not None:
+            rows = rows.unionByName(earlier.select(rows.columns))
+        rows = _merged(rows)
+    rows.write.mode("overwrite").parquet(f"{folder}/admissions/batch={batch_id}/full={str(full).lower()}")
+
+
+def stream_admission_merge(visits: DataFrame, person: DataFrame, folder: str,
+                           full_every: int = DEFAULT_FULL_EVERY, available_now: bool = True) -> StreamingQuery:
+    """Keep the admission cohort in ``folder`` current as visits arrive.
+
+    The folder holds the admissions and the stream's checkpoint, which belong
+    together. Eligibility and merging are those of the batch cohort; ``person``
+    is a static table. Read the result with :func:`read_admissions`.
     """
     eligible = eligible_visits(visits, person).select("person_id", "visit_start_datetime", "visit_end_datetime")
-    staging = checkpoint_path.rstrip("/") + "/staging"
-
-    def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        upsert_admissions(batch, state_path, staging, buckets)
-
-    writer = eligible.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
+    writer = (eligible.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+              .foreachBatch(lambda batch, batch_id: store_admissions(batch, batch_id, folder, full_every)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_admissions(spark: SparkSession, state_path: str) -> DataFrame:
+def read_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored admission cohort ``person_id, admit_date, discharge_date``."""
-    state = _read_state(spark, state_path)
+    state = _read_state(spark, folder)
     if state is None:
         return spark.createDataFrame([], "person_id bigint, admit_date timestamp_ntz, discharge_date timestamp_ntz")
-    return state.select("person_id", "admit_date", "discharge_date")
+    return _merged(state)
 
 
 def run_to_end(start: Callable[[], StreamingQuery]) -> None:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
+from cohortforge import jobs
 from cohortforge.plans import cohorts, labs
 from cohortforge.plans.flowsheets import extract_flowsheets
 from cohortforge.sources.catalog import Source
@@ -61,12 +64,41 @@ def test_admission_stream_replaces_superseded_rows(spark, data_dir, scratch_dir)
     src = Source(spark, root=os.path.join(data_dir, "sf0.001"))
     arrivals = os.path.join(scratch_dir, "arrivals")
     _split(spark, src.table("visit_occurrence").orderBy(F.rand(7)), arrivals, 5)
-    state, chk = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "chk")
+    folder = os.path.join(scratch_dir, "admissions")
     schema = src.table("visit_occurrence").schema
     first = streaming.read_stream(spark, arrivals + "/*", schema, max_files_per_trigger=1)
-    q = streaming.stream_admission_merge(first, src.table("person"), state, chk, buckets=8, available_now=False)
+    q = streaming.stream_admission_merge(first, src.table("person"), folder, full_every=2, available_now=False)
     q.processAllAvailable()
     q.stop()
     again = streaming.read_stream(spark, arrivals + "/*", schema, max_files_per_trigger=2)
-    streaming.run_to_end(lambda: streaming.stream_admission_merge(again, src.table("person"), state, chk, buckets=8))
-    assert _multiset(streaming.read_admissions(spark, state)) == _multiset(cohorts.admission_cohort(src))
+    streaming.run_to_end(lambda: streaming.stream_admission_merge(again, src.table("person"), folder, full_every=2))
+    assert _multiset(streaming.read_admissions(spark, folder)) == _multiset(cohorts.admission_cohort(src))
+
+
+@pytest.mark.parametrize("stopped", [3, 4])
+def test_batch_stopped_before_its_rows_are_in_place_is_replayed(spark, data_dir, scratch_dir, stopped):
+    src = Source(spark, root=os.path.join(data_dir, "sf0.001"))
+    visits = cohorts.eligible_visits(src.table("visit_occurrence"), src.table("person"))
+    parts = [visits.where(F.pmod(F.xxhash64("visit_occurrence_id"), F.lit(stopped + 1)) == i)
+             for i in range(stopped + 1)]
+    folder = os.path.join(scratch_dir, f"replay-{stopped}")
+    for number, part in enumerate(parts):
+        streaming.store_admissions(part, number, folder, full_every=2)
+    shutil.rmtree(os.path.join(folder, "admissions", f"batch={stopped}"))  # as a stop within an overwrite leaves it
+    streaming.store_admissions(parts[stopped], stopped, folder, full_every=2)
+    assert _multiset(streaming.read_admissions(spark, folder)) == _multiset(cohorts.admission_cohort(src))
+
+
+def test_job_called_again_adds_only_new_arrivals(spark, data_dir, scratch_dir):
+    source, folder = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "lab-job")
+    src = Source(spark, root=os.path.join(data_dir, "sf0.001"))
+    for table in ("concept", "concept_ancestor"):
+        src.table(table).write.parquet(f"{source}/{table}.parquet")
+    late = F.col("measurement_id") % 2 == 0
+    rows = src.table("measurement")
+    rows.where(~late).write.parquet(f"{source}/measurement.parquet")
+    first = jobs.stream_lab_normalize(spark, source, folder).count()
+    rows.where(late).write.mode("append").parquet(f"{source}/measurement.parquet")
+    both = jobs.stream_lab_normalize(spark, source, folder)
+    assert 0 < first < both.count()
+    assert _multiset(both) == _multiset(labs.measured_values(src, labs.HYPERKALEMIA))
