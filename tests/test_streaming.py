@@ -102,3 +102,10 @@ def test_job_called_again_adds_only_new_arrivals(spark, data_dir, scratch_dir):
     both = jobs.stream_lab_normalize(spark, source, folder)
     assert 0 < first < both.count()
     assert _multiset(both) == _multiset(labs.measured_values(src, labs.HYPERKALEMIA))
+
+
+def test_lab_stream_joins_a_concept_set_too_large_to_list(spark, data_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streaming, "DEFAULT_MAX_IDS", 1)
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = jobs.stream_lab_normalize(spark, folder, os.path.join(scratch_dir, "large-set"))
+    assert _multiset(rows) == _multiset(labs.measured_values(Source(spark, root=folder), labs.HYPERKALEMIA))
