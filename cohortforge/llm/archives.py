@@ -123,13 +123,17 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     Names are never reused, so only listed archives count: a task that is run
     again may leave another copy of its archive.
     """
-    payload = F.sha1(whole_text("html").cast("binary"))
-    sent = pages.select("page_id", "url", whole_text("html").alias("html"), payload.alias("digest"))
-    firsts = pages.groupBy(payload.alias("digest")).agg(F.min("page_id").alias("first_id"))
-    again = F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("url")) > 1
+    # Who refers to whom is worked out on ids and digests alone, so the payloads are shuffled only once.
+    digest = F.sha1(whole_text("html").cast("binary")).alias("digest")
+    row_key = F.concat_ws(":", F.col("page_id").cast("string"), "digest").alias("row_key")
+    known = pages.select("page_id", digest).distinct()
+    firsts = known.groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    origins = known.join(firsts, "digest").select(row_key, "first_id")
+    sent = pages.select("page_id", "url", whole_text("html").alias("html"), digest).select("*", row_key)
+    again = F.row_number().over(Window.partitionBy("row_key").orderBy("url")) > 1
     revisit = ((F.octet_length("html") >= least_bytes)
                & (F.col("again") | ~F.col("page_id").eqNullSafe(F.col("first_id"))))
-    records = (sent.withColumn("again", again).join(firsts, "digest")
+    records = (sent.join(origins, "row_key").withColumn("again", again)
                .select("page_id", "url", "digest", F.octet_length("html").cast("long").alias("payload_bytes"),
                        F.when(revisit, "").otherwise(F.col("html")).alias("html"),
                        F.when(revisit, "revisit").otherwise("response").alias("record_type"),
