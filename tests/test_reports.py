@@ -86,3 +86,13 @@ def test_outcome_prevalence_counts_ones(spark):
     labeled = spark.createDataFrame([(1, 1, 0), (2, 0, None), (3, 1, 1)], "person_id long, a_label long, b_label long")
     rows = {r["outcome"]: (r["n_positive"], r["pct_positive"]) for r in outcome_prevalence(labeled).collect()}
     assert rows == {"a_label": (2, 66.7), "b_label": (1, 33.3)}
+
+
+def test_approximate_percentiles_keep_their_rank_bound(spark):
+    rows, accuracy = 20_000, 100
+    # Each value is its own rank, in scattered order (7,919 shares no factor with the row count).
+    ranks = spark.range(rows).select(((F.col("id") * 7919) % rows + 1).cast("double").alias("potassium"))
+    got = lab_distribution(ranks, ["potassium"], exact=False, accuracy=accuracy).first()
+    for name, share in (("median", 0.5), ("q025", 0.025), ("q975", 0.975)):
+        assert abs(got[name] - share * rows) <= rows / accuracy + 1
+    assert got["pct_measured"] == 100.0
