@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,12 @@ PASSAGE_WORDS, STEP_WORDS = 32, 16
 FITTED_TEXTS = 4_000
 """Texts whose passages the decomposition is fitted on, besides all items: a uniform choice by hash."""
 FIT_TASKS = 16
-MAX_TOPICS = 64
+TOPICS = 8
+"""Topics for one item; their number grows with the square root of that of the items."""
 COMMON_WEIGHT = 0.15
 """Words below this share of the highest weight are left out of passage vectors."""
-MIN_COSINE = 0.6
+MIN_COSINE = 0.2
+"""Low enough for short items with changed words, which fill only part of a passage."""
 MIN_COVERED = 0.6
 MIN_ANSWER = 0.5
 ANSWER_SHARE = 0.2
@@ -150,7 +153,7 @@ def read_benchmark(docs: DataFrame, items: DataFrame, seed: int = 5) -> Benchmar
     # Range finding on passages A: the columns of A'(A R) span the leading topics; then A'A is solved within them.
     chosen = docs.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(FITTED_TEXTS)
     sample = settle(chosen.union(items.select("text")).repartition(FIT_TASKS))
-    size = min(MAX_TOPICS, max(1, len(bench.items)), len(words) + 1)
+    size = min(max(1, ceil(TOPICS * sqrt(len(bench.items)))), max(1, len(bench.items)), len(words) + 1)
     start = np.random.default_rng(seed).standard_normal((len(words) + 1, size))
 
     def onto_words(numbers: np.ndarray, total: np.ndarray) -> None:
@@ -213,25 +216,25 @@ def leak_finder(bench: Benchmark) -> Callable[[list[str]], list[tuple]]:
         distinct = np.unique(item)
         rarest = distinct[np.argsort(-bench.weights[distinct], kind="stable")]
         answers.append(set(rarest[:max(1, round(ANSWER_SHARE * len(rarest)))].tolist()))
-    wanted = unit(np.concatenate(parts)).T
+    wanted, owners = unit(np.concatenate(parts)).T, np.array(owners)
     masks, longest = [word_masks(item) for _, item in bench.items], max(len(item) for _, item in bench.items)
-    # A passage that shares less weight than this with every item cannot cover enough of one.
-    mass = np.array([bench.weights[np.unique(item)].sum() * min(1.0, PASSAGE_WORDS / len(item))
-                     for _, item in bench.items])
-    least = 0.5 * MIN_COVERED * mass.min()
+    sizes = np.array([len(answer) for answer in answers])
+    listed, firsts = np.array([word for answer in answers for word in answer]), np.cumsum(sizes) - sizes
 
     def leaks(numbers: np.ndarray) -> list[dict]:
-        starts, rows, words = bench.passages(numbers)
-        heavy = np.bincount(rows, bench.weights[words], len(starts)) >= least
-        if not heavy.any():
+        present = np.zeros(len(bench.weights), dtype=np.int64)
+        present[numbers] = 1
+        # An item whose answer the whole text lacks is in none of its passages.
+        possible = np.add.reduceat(present[listed], firsts) >= MIN_ANSWER * sizes
+        if not possible.any():
             return []
-        place = np.cumsum(heavy) - 1
-        used = heavy[rows]
-        cosine = unit(bench.project(int(heavy.sum()), place[rows[used]], words[used], bench.topics)) @ wanted
+        compared = np.flatnonzero(possible[owners])
+        starts, rows, words = bench.passages(numbers)
+        cosine = unit(bench.project(len(starts), rows, words, bench.topics)) @ wanted[:, compared]
         found: dict[int, float] = {}
-        begins, seen, around = starts[heavy].tolist(), -1, set()
+        begins, seen, around = starts.tolist(), -1, set()
         for passage, part in np.argwhere(cosine >= MIN_COSINE).tolist():
-            number, at = owners[part], begins[passage]
+            number, at = int(owners[compared[part]]), begins[passage]
             if passage != seen:
                 seen = passage
                 around = set(numbers[max(0, at - longest):at + PASSAGE_WORDS + longest].tolist())
