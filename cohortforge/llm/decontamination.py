@@ -2,10 +2,11 @@
 
 Documents are read as overlapping passages. Passages and benchmark items are
 TF-IDF vectors over the benchmark's words, reduced by latent semantic analysis:
-a randomised singular value decomposition whose products are summed over Spark
-tasks. Passages with a high cosine to an item are candidates. For these, the
-longest common subsequence of words must cover most of the item, and the item's
-rarest words, which carry its answer, must mostly be there.
+a randomised decomposition of all passages whose products are summed over Spark
+tasks. An item's rarest words carry its answer: only items whose answer is
+mostly in a text are looked for there, in passages whose cosine shows a
+likeness. The longest common subsequence of words must then cover most of the
+item, with its answer close by.
 """
 
 from __future__ import annotations
@@ -21,14 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.llm.common import keep_texts, map_texts, settle
+from cohortforge.llm.common import keep_texts, map_texts
 
 WORD = re.compile(r"\w+")
 PUNCTUATION = ".,;:!?\"'()-"
 PASSAGE_WORDS, STEP_WORDS = 32, 16
-FITTED_TEXTS = 4_000
-"""Texts whose passages the decomposition is fitted on, besides all items: a uniform choice by hash."""
-FIT_TASKS = 16
+FITTED_PASSAGES = 128
+"""Passages multiplied at a time; few enough that they share most of their words."""
+SENT_WORDS = 64
+"""Words whose sums travel in one row."""
 TOPICS = 8
 """Topics for one item; their number grows with the square root of that of the items."""
 COMMON_WEIGHT = 0.15
@@ -98,21 +100,47 @@ class Benchmark:
         return out
 
 
-def sum_over_texts(texts: DataFrame, shape: tuple[int, int], words: WordNumbers,
-                   add: Callable[[np.ndarray, np.ndarray], None]) -> np.ndarray:
-    """A matrix to which ``add`` adds each text's share, given its word numbers.
+def add_products(bench: Benchmark, texts: list[np.ndarray], start: np.ndarray, total: np.ndarray) -> None:
+    """Add A'(A ``start``) to ``total``, where A holds the weighted passages of ``texts``, given as word numbers."""
+    made = [bench.passages(numbers) for numbers in texts]
+    before = np.cumsum([0, *(len(starts) for starts, _, _ in made)])
+    rows = np.concatenate([rows + first for (_, rows, _), first in zip(made, before)])
+    words = np.concatenate([words for _, _, words in made])
+    cuts = np.searchsorted(rows, np.arange(0, before[-1] + FITTED_PASSAGES, FITTED_PASSAGES))
+    for begin, end in zip(cuts, cuts[1:]):
+        used, column = np.unique(words[begin:end], return_inverse=True)
+        part = np.zeros((FITTED_PASSAGES, len(used)), dtype=start.dtype)
+        part[rows[begin:end] % FITTED_PASSAGES, column] = bench.weights[words[begin:end]]
+        total[used] += part.T @ (part @ start[used])
 
-    ``texts`` has few partitions, each of which sends one matrix.
-    """
+
+def sum_products(texts: DataFrame, bench: Benchmark, start: np.ndarray) -> np.ndarray:
+    """A'(A ``start``) for the weighted passages A of all texts: summed in each task, then by groups of words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+        total = np.zeros(start.shape)
         for batch in batches:
-            for numbers in words.read([text or "" for text in batch.column(0).to_pylist()]):
-                add(numbers, total)
-        yield pa.RecordBatch.from_pydict({"part": [total.tobytes()]})
+            if batch.num_rows:
+                add_products(bench, bench.words.read([text or "" for text in batch.column(0).to_pylist()]), start, total)
+        yield from sent({at: total[at:at + SENT_WORDS] for at in range(0, len(total), SENT_WORDS)})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[at] = sums.get(at, 0.0) + np.frombuffer(part, np.float32).astype(float)
+        yield from sent(sums)
+
+    def sent(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for at, part in sums.items():
+            if part.any():
+                yield pa.RecordBatch.from_pydict({"word": pa.array([at], pa.int64()),
+                                                  "part": [part.astype(np.float32).tobytes()]})
 
-    parts = texts.select("text").mapInArrow(run, "part binary").collect()
-    return sum((np.frombuffer(bytes(r["part"])).reshape(shape) for r in parts), start=np.zeros(shape))
+    schema, total = "word long, part binary", np.zeros(start.shape)
+    for r in texts.select("text").mapInArrow(run, schema).repartition("word").mapInArrow(merge, schema).collect():
+        part = np.frombuffer(bytes(r["part"]), np.float32).reshape(-1, start.shape[1])
+        total[r["word"]:r["word"] + len(part)] = part
+    return total
 
 
 def document_frequencies(docs: DataFrame, words: dict[str, int]) -> np.ndarray:
@@ -150,25 +178,13 @@ def read_benchmark(docs: DataFrame, items: DataFrame, seed: int = 5) -> Benchmar
     bench = Benchmark([(i, np.array([words[w] for w in found])) for i, found in listed if found],
                       WordNumbers(words), weights, np.zeros((len(words) + 1, 1)))
 
-    # Range finding on passages A: the columns of A'(A R) span the leading topics; then A'A is solved within them.
-    chosen = docs.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(FITTED_TEXTS)
-    sample = settle(chosen.union(items.select("text")).repartition(FIT_TASKS))
-    size = min(max(1, ceil(TOPICS * sqrt(len(bench.items)))), max(1, len(bench.items)), len(words) + 1)
-    start = np.random.default_rng(seed).standard_normal((len(words) + 1, size))
-
-    def onto_words(numbers: np.ndarray, total: np.ndarray) -> None:
-        starts, rows, found = bench.passages(numbers)
-        np.add.at(total, found, bench.weights[found][:, None] * bench.project(len(starts), rows, found, start)[rows])
-
-    basis = np.linalg.qr(sum_over_texts(sample, start.shape, bench.words, onto_words))[0]
-
-    def within(numbers: np.ndarray, total: np.ndarray) -> None:
-        starts, rows, found = bench.passages(numbers)
-        part = bench.project(len(starts), rows, found, basis)
-        total += part.T @ part
-
-    inner = sum_over_texts(sample, (basis.shape[1],) * 2, bench.words, within)
-    bench.topics = basis @ np.linalg.eigh(inner)[1]
+    # For passages A, the columns of A'(A R) with a random R span the leading topics. Cosines are the same in every
+    # orthonormal basis of that span, so the topics need not be told apart.
+    size = min(len(bench.items), ceil(TOPICS * sqrt(len(bench.items))), len(words) + 1)
+    if size:
+        start = np.random.default_rng(seed).standard_normal((len(words) + 1, size), dtype=np.float32)
+        light = replace(bench, weights=weights.astype(np.float32))
+        bench.topics = np.linalg.qr(sum_products(docs.select("text").union(items.select("text")), light, start))[0]
     return bench
 
 
