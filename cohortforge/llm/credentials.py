@@ -1,10 +1,11 @@
 """Finding secrets in texts: known credential forms, and strings that are too random to be words.
 
-Strings of 20 or more key characters that hold a digit are candidates. A
+Strings of 20 or more key characters that hold a letter are candidates. A
 window of 20 characters slides over each one; the counts of its characters are
 updated by the one that enters and the one that leaves, and give the window's
 Shannon entropy. Hexadecimal strings have few symbols, so they are held to a
-lower limit than mixed ones. Known harmless forms are let through.
+lower limit than mixed ones. Strings without digits may be names or compound
+words, so they are held to a higher one. Known harmless forms are let through.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from cohortforge.llm.common import span_text, whole_text
 ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ["assign", "access", "hex", "entropy"]
 
 WINDOW = 20
-ENTROPY_LIMITS = {"digits": 99.0, "hex": 2.9, "mixed": 3.6}
-"""Bits per character a window needs, by the characters its string is made of; plain numbers are never secrets."""
+ENTROPY_LIMITS = {"letters": 3.9, "hex": 2.9, "mixed": 3.6}
+"""Bits per character a window needs, by the characters its string is made of. Plain numbers are no candidates:
+random ones look like any other identifier."""
 ALLOWED = (r"^(?:[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
            r"|[0-9]{4}-[0-9]{2}-[0-9]{2}.*|(?i:.*(?:example|placeholder|dummy|changeme|xxxx).*))$")
 """Allow-list: UUIDs, strings that begin with a date, and placeholders."""
@@ -55,7 +57,7 @@ def located(text: Column, pattern: str, kind: str) -> Column:
 
 def random_stretch(value: Column) -> Column:
     """First start and last end of the windows in ``value`` whose entropy passes the limit, else -1 and -1."""
-    limit = (F.when(value.rlike("^[0-9+/_=-]+$"), ENTROPY_LIMITS["digits"])
+    limit = (F.when(value.rlike("^[A-Za-z+/_=-]+$"), ENTROPY_LIMITS["letters"])
              .when(value.rlike("^[0-9a-f]+$|^[0-9A-F]+$"), ENTROPY_LIMITS["hex"]).otherwise(ENTROPY_LIMITS["mixed"]))
     term = lambda n: F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
 
