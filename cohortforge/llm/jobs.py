@@ -15,6 +15,7 @@ from cohortforge.llm.mixing import mix_sources, smoothed_weights
 from cohortforge.llm.near_duplicates import near_duplicates
 from cohortforge.llm.personal_data import find_personal_data
 from cohortforge.llm.credentials import secret_report
+from cohortforge.llm.quality import score_quality, train_quality
 from cohortforge.llm.sharding import shard_documents
 from cohortforge.llm.tokens import count_tokens
 from cohortforge.llm.toxicity import score_toxicity, train_toxicity
@@ -60,9 +61,9 @@ def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"), "cut")
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """A fifth of the documents, by their id, whose labels no model may learn from."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+def held_out(parts: int = 5, part: int = 0) -> Column:
+    """One of so many parts of the documents, by their id, whose labels no model may learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,6 +75,14 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         F.size("passages").cast("long").alias("n_passages"))
 
 
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document, by a model that learned from two thirds of the labels."""
+    docs, apart = read_table(spark, source_dir, "documents"), held_out(3, 1)
+    model = train_quality(docs, read_table(spark, source_dir, "labels").where(~apart))
+    return score_quality(docs, model).select(
+        "doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all pages to web archives in the shared checkpoint folder, and read the archives back."""
     folder = f"{ensure_checkpoint_location(spark)}/archives-{uuid.uuid4().hex}"
