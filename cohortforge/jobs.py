@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from cohortforge.operators import concepts as concept_ops
 from cohortforge.operators import onsets, windows
 from cohortforge.operators.intervals import merge_intervals
-from cohortforge.plans import cohorts, demographics, diagnoses, flowsheets, labeling, labs, operational, reports
+from cohortforge.plans import (audits, cohorts, daily, demographics, diagnoses, flowsheets, labeling, labs,
+                               operational, reports)
 from cohortforge.session import ensure_checkpoint_location, reuse
 from cohortforge.sources import catalog, sinks, stacking
 
@@ -228,6 +229,12 @@ def aki_lab_with_flowsheets(spark: SparkSession, source_dir: str) -> DataFrame:
     return _lab(spark, source_dir, "aki_lab", with_flowsheets=True)
 
 
+def daily_onset_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The days at risk of each admission and lab outcome, up to the first mild result."""
+    s = _source(spark, source_dir)
+    return daily.daily_lab_onsets(cohorts.Cohort(reuse(cohorts.admission_cohort(s))), s)
+
+
 def _dx(spark: SparkSession, source_dir: str, ids: list[str]) -> DataFrame:
     s = _source(spark, source_dir)
     return diagnoses.diagnosis_labels(_admissions(s), s, [diagnoses.DIAGNOSIS_BY_ID[i] for i in ids])
@@ -355,9 +362,18 @@ def create_label_table(spark: SparkSession, source_dir: str, table: str | None =
     return sinks.replace_table(labeling.label_cohort(cohort, s), table or f"{RESULTS}.labels_{_tag(source_dir)}")
 
 
-def _labels(spark: SparkSession, source_dir: str, table: str | None) -> DataFrame:
-    """The stored label table of that name, or a new one."""
-    return spark.table(table) if table else create_label_table(spark, source_dir)
+def _labels(spark: SparkSession, source_dir: str, table: str | None, needed: list[str]) -> DataFrame:
+    """The stored label table, by default the one of :func:`create_label_table`.
+
+    Without a stored table the labelers with a column in ``needed`` are run for
+    the report alone, and nothing is stored.
+    """
+    name = table or f"{RESULTS}.labels_{_tag(source_dir)}"
+    if table or spark.catalog.tableExists(name):
+        return spark.table(name)
+    s = _source(spark, source_dir)
+    labelers = [lab.labeler_id for lab in labeling.DEFAULT_LABELERS if set(lab.columns) & set(needed)]
+    return labeling.label_cohort(cohorts.Cohort(reuse(cohorts.admission_cohort(s))), s, labelers)
 
 
 def create_label_table_with_flowsheets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -374,20 +390,29 @@ def create_label_table_with_flowsheets(spark: SparkSession, source_dir: str) ->
 
 
 def outcome_prevalence_report(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
-    return reports.outcome_prevalence(_labels(spark, source_dir, table))
+    """Positive rows of every label column."""
+    labeled = _labels(spark, source_dir, table, reports.label_columns(labeling.DEFAULT_COLUMNS))
+    return reports.outcome_prevalence(labeled)
+
+
+def _extremes(spark: SparkSession, source_dir: str, table: str | None) -> DataFrame:
+    return _labels(spark, source_dir, table, reports.extreme_columns(labeling.DEFAULT_COLUMNS))
 
 
 def lab_distribution_report(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
-    return reports.lab_distribution(_labels(spark, source_dir, table))
+    """Coverage and exact percentiles of every lab extreme."""
+    return reports.lab_distribution(_extremes(spark, source_dir, table))
 
 
 def lab_distribution_approx(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
-    return reports.lab_distribution(_labels(spark, source_dir, table), exact=False)
+    """Coverage and approximate percentiles of every lab extreme, for very large tables."""
+    return reports.lab_distribution(_extremes(spark, source_dir, table), exact=False)
 
 
 def dx_lab_agreement_report(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
     """How far diagnosis codes agree with lab results, by outcome and severity."""
-    return reports.dx_lab_agreement(_labels(spark, source_dir, table))
+    compared = [c for c in labeling.DEFAULT_COLUMNS if c.endswith("_label") and ("_lab_" in c or "_dx_" in c)]
+    return reports.dx_lab_agreement(_labels(spark, source_dir, table, compared))
 
 
 def cohort_attrition_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -396,6 +421,17 @@ def cohort_attrition_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.cohort_attrition(s.table("visit_occurrence"), s.table("person"), cohorts.admission_cohort(s))
 
 
+def lab_unit_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """In which concepts and units lab results arrive, and which the labelers drop."""
+    return audits.lab_unit_audit(_source(spark, source_dir))
+
+
+def flowsheet_gain_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many lab results flowsheets hold, and how many labels they change."""
+    s = _source(spark, source_dir)
+    return audits.flowsheet_gain(cohorts.Cohort(reuse(cohorts.admission_cohort(s))), s, _extract(s))
+
+
 # Flowsheets ------------------------------------------------------------------
 
 def _extract(s: catalog.Source) -> DataFrame:
@@ -512,15 +548,21 @@ def stream_lab_normalize(spark: SparkSession, source_dir: str, folder: str | Non
     return spark.read.parquet(out)
 
 
-def stream_admission_merge(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
-    """Maintain the admission cohort from ``visit_occurrence`` as a stream and read it."""
+def stream_admission_merge(spark: SparkSession, source_dir: str, folder: str | None = None,
+                           table: str | None = None) -> DataFrame:
+    """Maintain the admission cohort from ``visit_occurrence`` as a stream and read the table it keeps current.
+
+    ``table`` names that table; by default it is one for this source.
+    """
     from cohortforge.streaming import jobs as streaming
     s = _source(spark, source_dir)
     folder = folder or _scratch(spark, "admissions")
     stream = streaming.read_stream(spark, _table_glob(source_dir, "visit_occurrence"),
                                    s.table("visit_occurrence").schema)
-    streaming.run_to_end(lambda: streaming.stream_admission_merge(stream, s.table("person"), folder))
-    return streaming.read_admissions(spark, folder)
+    sinks.ensure_namespace(spark, RESULTS)
+    table = table or f"{RESULTS}.streamed_admissions_{_tag(source_dir)}"
+    streaming.run_to_end(lambda: streaming.stream_admission_merge(stream, s.table("person"), folder, table))
+    return spark.table(table)
 
 
 # Own additions -----------------------------------------------------------------

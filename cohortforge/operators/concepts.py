@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_IDS = 50_000
+# Lookups of concept names are broadcast up to this size; a row takes some bytes besides its name.
+MAX_LOOKUP_BYTES = 128 << 20
+BYTES_PER_ROW = 40
 
 
 def expand_concepts(concept: DataFrame, ancestor: DataFrame, seeds: Iterable[int],
@@ -103,25 +106,33 @@ def isin_ids(col: Column, ids: Sequence[int]) -> Column:
     return col.isin(ids) if ids else F.lit(False)
 
 
-def small_lookup(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
+def is_small(names: DataFrame) -> bool:
+    """Whether a lookup of ``concept_name`` may be broadcast: its names and a fixed part per row fit the limit."""
+    size = names.agg(F.sum(F.coalesce(F.octet_length("concept_name"), F.lit(0)) + BYTES_PER_ROW)).first()[0]
+    return (size or 0) <= MAX_LOOKUP_BYTES
 
-    The count is one job; for a projection of a stored table Spark answers it
-    from file metadata.
+
+def small_lookup(names: DataFrame, copies: int = 0) -> DataFrame:
+    """Hint ``names`` for broadcast when it is small, else leave it to a shuffle join.
+
+    With ``copies``, a lookup that is too large is repeated so many times,
+    numbered in the column ``_copy``. Rows that also join on a copy of their
+    choice then spread a common concept over as many tasks.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    if is_small(names):
+        return F.broadcast(names)
+    return names.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))) if copies else names
 
 
-def concept_name_lookup(concept: DataFrame, used_ids: DataFrame, key: str, max_rows: int) -> DataFrame:
+def concept_name_lookup(concept: DataFrame, used_ids: DataFrame, key: str, copies: int = 0) -> DataFrame:
     """``(key, concept_name)`` for the concepts a fact column uses.
 
-    A vocabulary of at most ``max_rows`` concepts is broadcast whole, so the
-    facts are read only once; a larger one is first reduced to the distinct
-    ``used_ids`` (one ``concept_id`` column), and that result is broadcast
-    only if it is proven small.
+    A small vocabulary is broadcast whole, so the facts are read only once; a
+    larger one is first reduced to the distinct ``used_ids`` (one
+    ``concept_id`` column), and the result treated as :func:`small_lookup` does.
     """
     names = concept.select(F.col("concept_id").alias(key), "concept_name")
-    if concept.count() <= max_rows:
+    if is_small(names):
         return F.broadcast(names)
     used = used_ids.where(F.col("concept_id").isNotNull()).distinct().withColumnRenamed("concept_id", key)
-    return small_lookup(used.join(names, key), max_rows)
+    return small_lookup(used.join(names, key), copies)

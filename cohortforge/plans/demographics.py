@@ -37,9 +37,6 @@ AGE_GROUPS = (
     ("[90,)", 32486, None),
 )
 
-# Largest number of distinct gender or race concepts broadcast as a lookup.
-MAX_NAME_LOOKUP = 1_000_000
-
 
 def age_group(age_days: Column, groups: Sequence[tuple[str, int, int | None]]) -> Column:
     """The label of the inclusive day range holding ``age_days``; ``unknown`` if negative or NULL."""
@@ -67,7 +64,7 @@ def concept_names(source: Source, table: str, id_col: str) -> DataFrame:
     first reduced to the distinct ids the column uses.
     """
     ids = source.table(table).select(F.col(id_col).alias("concept_id"))
-    return concept_name_lookup(source.table("concept"), ids, "concept_id", MAX_NAME_LOOKUP)
+    return concept_name_lookup(source.table("concept"), ids, "concept_id")
 
 
 def name_labels(cohort: Cohort, source: Source, which: Sequence[str] = ("sex", "race")) -> DataFrame:

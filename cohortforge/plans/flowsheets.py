@@ -33,8 +33,8 @@ SOURCE_DISPLAY_NAME_KEY = "ip_flt_data.display_name"
 VALUES_SCHEMA = "struct<values: array<struct<source: string, value: string>>>"
 EXTRACT_COLUMNS = ("observation_id", "person_id", "observation_datetime", "source_display_name", "display_name",
                    "meas_value", "units")
-# Largest number of distinct observation source concepts broadcast as a name lookup.
-MAX_NAME_LOOKUP = 2_000_000
+# A name lookup too large to broadcast is joined in so many copies, as most unmapped rows share concept 0.
+NAME_COPIES = 32
 # Rows that need no concept name join on a spread of negative keys, which match
 # no concept, instead of one NULL key that would land in a single partition.
 _SPREAD = 4096
@@ -46,17 +46,17 @@ def key_values(parsed: Column, key: str) -> Column:
 
 
 def observation_names(observation: DataFrame, concept: DataFrame) -> DataFrame:
-    """``(_name_key, concept_name)`` for the source concepts observations use, broadcast when proven small."""
+    """``(_name_key, concept_name)`` for the source concepts observations use, broadcast when small."""
     ids = observation.select(F.col("observation_source_concept_id").alias("concept_id"))
-    return concept_name_lookup(concept, ids, "_name_key", MAX_NAME_LOOKUP)
+    return concept_name_lookup(concept, ids, "_name_key", NAME_COPIES)
 
 
 def vocabulary_names(concept: DataFrame) -> DataFrame:
-    """``(_name_key, concept_name)`` for the whole vocabulary, broadcast only when proven small.
+    """``(_name_key, concept_name)`` for the whole vocabulary, broadcast only when small.
 
     Used where the observations are not known in advance, as in a stream.
     """
-    return small_lookup(concept.select(F.col("concept_id").alias("_name_key"), "concept_name"), MAX_NAME_LOOKUP)
+    return small_lookup(concept.select(F.col("concept_id").alias("_name_key"), "concept_name"), NAME_COPIES)
 
 
 def extract_flowsheets(observation: DataFrame, concept: DataFrame,
@@ -92,6 +92,7 @@ def extract_flowsheets(observation: DataFrame, concept: DataFrame,
                       F.col("observation_source_concept_id")).otherwise(spread)
     parsed = obs.select(
         "observation_id", "person_id", "observation_datetime", is_fs.alias("_fs"), name_key.alias("_name_key"),
+        F.pmod(F.xxhash64("observation_id"), F.lit(NAME_COPIES)).cast("int").alias("_copy"),
         F.when(is_fs, F.from_json(F.col("value_as_string"), VALUES_SCHEMA)["values"]).alias("_vs"),
         F.when(is_fs, F.from_json(F.col("observation_source_value"), VALUES_SCHEMA)["values"]).alias("_os"),
         F.when(~is_fs, F.col("observation_source_value")).alias("_plain_src"),
@@ -103,13 +104,14 @@ def extract_flowsheets(observation: DataFrame, concept: DataFrame,
         fallback = F.array(F.col(plain_col)) if plain_col else F.array(F.lit(None).cast("string"))
         return F.when(F.col("_fs"), picked).otherwise(fallback)
 
+    on = [key for key in ("_name_key", "_copy") if key in names.columns]
     arrays = parsed.select(
-        "observation_id", "person_id", "observation_datetime", "_fs", "_name_key",
+        "observation_id", "person_id", "observation_datetime", "_fs", *on,
         key_array("_os", SOURCE_DISPLAY_NAME_KEY, "_plain_src").alias("_src"),
         key_array("_vs", DISPLAY_NAME_KEY, None).alias("_disp"),
         key_array("_vs", MEAS_VALUE_KEY, "_plain_meas").alias("_meas"),
         key_array("_vs", UNITS_KEY, "_plain_units").alias("_units"))
-    rows = arrays.join(names, "_name_key", "left")
+    rows = arrays.join(names, on, "left")
     for arr in ("_src", "_disp", "_meas", "_units"):
         rows = rows.select("*", F.explode_outer(arr).alias(arr + "_v")).drop(arr)
     return rows.select(

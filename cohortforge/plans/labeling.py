@@ -70,6 +70,7 @@ DEFAULT_ORDER = ("age", "sex", "race", "mortality", "los_7", "icu_admission", "h
                  "thrombocytopenia_lab", "hypoglycemia_dx", "aki_dx", "anemia_dx", "hyperkalemia_dx",
                  "hyponatremia_dx", "thrombocytopenia_dx", "neutropenia_dx")
 DEFAULT_LABELERS = tuple(_ALL[i] for i in DEFAULT_ORDER)
+DEFAULT_COLUMNS = tuple(c for lab in DEFAULT_LABELERS for c in lab.columns)
 
 # Opt-in labelers, outside the defaults. Readmission looks at the next window
 # of the same person, so it must run on the full cohort before any sampling.

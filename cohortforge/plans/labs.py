@@ -149,7 +149,8 @@ def measured_values(source: Source, spec: LabSpec) -> DataFrame:
 NEUTROPHIL_TAG = "_neutrophil_count"
 
 
-def lab_values(source: Source, specs: Sequence[LabSpec], flowsheets: DataFrame | None = None) -> DataFrame:
+def lab_values(source: Source, specs: Sequence[LabSpec], flowsheets: DataFrame | None = None,
+               carry: Sequence[str] = ()) -> DataFrame:
     """Long lab rows ``person_id, measurement_datetime, tag, value, min_value, range_low, range_high``.
 
     Measured labs come from one tagged scan of ``measurement``; with an
@@ -159,7 +160,9 @@ def lab_values(source: Source, specs: Sequence[LabSpec], flowsheets: DataFrame |
     every read of ``measurement`` is filtered at the scan to the concepts they
     need. Branches that read it again (the neutrophil count, the creatinine
     baseline) scan the Parquet files again with the same pushed filters, which
-    costs less than writing the subset out and reading it back.
+    costs less than writing the subset out and reading it back. ``carry`` names
+    further columns of ``measurement`` to keep, NULL in rows that do not come
+    from a single result.
     """
     spark = source.spark
     measured = [s for s in specs if not s.derived_count]
@@ -170,7 +173,7 @@ def lab_values(source: Source, specs: Sequence[LabSpec], flowsheets: DataFrame |
     tags = tag_concepts(source.table("concept"), source.table("concept_ancestor"), sets)
     rows = bounded_rows(tags, DEFAULT_MAX_IDS)
     facts = source.table("measurement").select("person_id", "measurement_concept_id", "measurement_datetime",
-                                               "unit_concept_id", "value_as_number", "range_low", "range_high")
+                                               "unit_concept_id", "value_as_number", "range_low", "range_high", *carry)
     if rows is not None:
         needed = {r.concept_id for r in rows}
         if derived:
@@ -198,7 +201,7 @@ def lab_values(source: Source, specs: Sequence[LabSpec], flowsheets: DataFrame |
         value = per_tag(F.col("value_as_number"))
         parts.append(tagged.select("person_id", "measurement_datetime", "tag", value.alias("value"),
                                    per_tag(F.col("range_low")).alias("range_low"),
-                                   per_tag(F.col("range_high")).alias("range_high"))
+                                   per_tag(F.col("range_high")).alias("range_high"), *carry)
                      .where(F.col("value").isNotNull()))
         matches = [(s.labeler_id, s.flowsheet) for s in measured if s.flowsheet is not None]
         if flowsheets is not None and matches:
@@ -215,7 +218,9 @@ def lab_values(source: Source, specs: Sequence[LabSpec], flowsheets: DataFrame |
     for p in parts:
         if "min_value" not in p.columns:
             p = p.withColumn("min_value", F.col("value"))
-        p = p.select("person_id", "measurement_datetime", "tag", "value", "min_value", "range_low", "range_high")
+        for c in set(carry) - set(p.columns):
+            p = p.withColumn(c, F.lit(None).cast(facts.schema[c].dataType))
+        p = p.select("person_id", "measurement_datetime", "tag", "value", "min_value", "range_low", "range_high", *carry)
         out = p if out is None else out.unionByName(p)
     return out
 
@@ -244,12 +249,16 @@ def creatinine_baseline(cohort: Cohort, source: Source, creatinine: DataFrame,
     ``creatinine`` holds ``person_id, measurement_datetime, value`` in umol/L.
     The norm is divided by 0.0113122 to convert it from mg/dL.
     """
-    lookback = lookback_minimum(cohort.keys(), creatinine, days, "_lookback", cohort.spec)
+    return or_norm(cohort, source, lookback_minimum(cohort.keys(), creatinine, days, name, cohort.spec), [name])
+
+
+def or_norm(cohort: Cohort, source: Source, lowest: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per window, the columns ``names`` of ``lowest`` in umol/L, with the age and sex norm where they are NULL."""
     person = source.table("person").select("person_id", "birth_datetime", "gender_concept_id")
-    joined = lookback.join(person, "person_id", "left")
+    joined = lowest.join(person, "person_id", "left")
     age = calendar_days(F.col("birth_datetime"), F.col(cohort.start))
     norm = creatinine_norm(age, F.col("gender_concept_id")) / F.lit(CREATININE_MG_PER_UMOL)
-    return joined.select(*cohort.key, F.coalesce(F.col("_lookback"), norm).alias(name))
+    return joined.select(*cohort.key, *[F.coalesce(F.col(name), norm).alias(name) for name in names])
 
 
 def lab_labels(cohort: Cohort, source: Source, specs: Sequence[LabSpec] = LAB_SPECS,

@@ -22,14 +22,14 @@ from cohortforge.session import reuse
 QUANTILES = (0.5, 0.025, 0.975)
 
 
-def label_columns(df: DataFrame) -> list[str]:
+def label_columns(columns: Sequence[str]) -> list[str]:
     """Columns whose name ends in ``_label``."""
-    return [c for c in df.columns if c.endswith("_label")]
+    return [c for c in columns if c.endswith("_label")]
 
 
-def extreme_columns(df: DataFrame) -> list[str]:
+def extreme_columns(columns: Sequence[str]) -> list[str]:
     """Lab extreme columns: names containing ``_min_`` or ``_max_``."""
-    return [c for c in df.columns if "_min_" in c or "_max_" in c]
+    return [c for c in columns if "_min_" in c or "_max_" in c]
 
 
 def _unpivot(row_df: DataFrame, names: Sequence[str], fields: Sequence[str], name_col: str) -> DataFrame:
@@ -43,7 +43,7 @@ def outcome_prevalence(labeled: DataFrame, columns: Sequence[str] | None = None)
     The percent is rounded to one decimal, halves to even. A NULL label is not
     positive.
     """
-    cols = list(columns) if columns is not None else label_columns(labeled)
+    cols = list(columns) if columns is not None else label_columns(labeled.columns)
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.count(F.when(F.col(c) == 1, F.lit(1))).alias(f"{c}__n_positive")
              for c in cols]
@@ -65,7 +65,7 @@ def lab_distribution(labeled: DataFrame, columns: Sequence[str] | None = None, e
     ``n / accuracy`` of the exact rank) and nothing is rounded; that variant
     is one pass with a bounded sketch per task.
     """
-    cols = list(columns) if columns is not None else extreme_columns(labeled)
+    cols = list(columns) if columns is not None else extreme_columns(labeled.columns)
     if exact:
         return _exact_distribution(labeled, cols)
     aggs = [F.count(F.lit(1)).alias("_n")]

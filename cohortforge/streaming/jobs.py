@@ -10,7 +10,9 @@
   batches hold. Merging intervals again changes nothing, so earlier batches are
   never touched: a batch that is stopped half-way and replayed replaces only
   its own folder. Every some batches, one also takes in all that came before,
-  so that reading stays cheap.
+  so that reading stays cheap. After each batch the merged cohort is published
+  as a named table, which moves to the new rows in one step, so readers of the
+  table never see a row that a later visit has superseded.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from cohortforge.operators.intervals import merge_intervals
 from cohortforge.operators.units import Conversion, accepted_units, normalize_units
 from cohortforge.plans.cohorts import eligible_visits
 from cohortforge.plans.flowsheets import extract_flowsheets, vocabulary_names
+from cohortforge.sources.sinks import replace_table
 
 DEFAULT_FULL_EVERY = 50
 """Every so many batches, one takes in all earlier ones."""
@@ -122,24 +125,30 @@ def store_admissions(batch: DataFrame, batch_id: int, folder: str, full_every: i
     rows.write.mode("overwrite").parquet(f"{folder}/admissions/batch={batch_id}/full={str(full).lower()}")
 
 
-def stream_admission_merge(visits: DataFrame, person: DataFrame, folder: str,
+def stream_admission_merge(visits: DataFrame, person: DataFrame, folder: str, table: str,
                            full_every: int = DEFAULT_FULL_EVERY, available_now: bool = True) -> StreamingQuery:
-    """Keep the admission cohort in ``folder`` current as visits arrive.
+    """Keep the admission cohort ``table`` (``namespace.table``) current as visits arrive.
 
-    The folder holds the admissions and the stream's checkpoint, which belong
-    together. Eligibility and merging are those of the batch cohort; ``person``
-    is a static table. Read the result with :func:`read_admissions`.
+    ``folder`` holds the intervals of each batch and the stream's checkpoint,
+    which belong together. Eligibility and merging are those of the batch
+    cohort; ``person`` is a static table. The table is also published at the
+    start, from what the folder holds, so it exists before the first visit
+    arrives and after a restart without new visits.
     """
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        store_admissions(batch, batch_id, folder, full_every)
+        replace_table(read_admissions(batch.sparkSession, folder), table)
+
+    replace_table(read_admissions(visits.sparkSession, folder), table)
     eligible = eligible_visits(visits, person).select("person_id", "visit_start_datetime", "visit_end_datetime")
-    writer = (eligible.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-              .foreachBatch(lambda batch, batch_id: store_admissions(batch, batch_id, folder, full_every)))
+    writer = eligible.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(take_in)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_admissions(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored admission cohort ``person_id, admit_date, discharge_date``."""
+    """The admission cohort merged from the batches in ``folder``: ``person_id, admit_date, discharge_date``."""
     state = _read_state(spark, folder)
     if state is None:
         return spark.createDataFrame([], "person_id bigint, admit_date timestamp_ntz, discharge_date timestamp_ntz")

@@ -58,3 +58,14 @@ def test_extract_is_kept_until_overwritten(spark, folder):
     assert kept.inputFiles() == first.inputFiles()
     grown = jobs.extract_flowsheet_table(spark, os.path.join(os.path.dirname(folder), "sf0.01"), name, overwrite=True)
     assert grown.count() > first.count() > 0
+
+
+def test_reports_without_a_stored_table_store_nothing(spark, folder):
+    unlabeled = f"{folder}/."  # the same tables under a name that no other test has labeled
+    before = {t.name for t in spark.catalog.listTables(jobs.RESULTS)}
+    prevalence = jobs.outcome_prevalence_report(spark, unlabeled).collect()
+    extremes = jobs.lab_distribution_report(spark, unlabeled)
+    assert {t.name for t in spark.catalog.listTables(jobs.RESULTS)} == before
+    table = "cohort_results.labels_for_test"
+    assert prevalence == jobs.outcome_prevalence_report(spark, folder, table).collect()
+    assert extremes.collect() == jobs.lab_distribution_report(spark, folder, table).collect()

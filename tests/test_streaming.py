@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from cohortforge import jobs
 from cohortforge.plans import cohorts, labs
-from cohortforge.plans.flowsheets import extract_flowsheets
+from cohortforge.plans.flowsheets import NAME_COPIES, extract_flowsheets, vocabulary_names
+from cohortforge.operators import concepts
+from cohortforge.sources import sinks
 from cohortforge.sources.catalog import Source
 from cohortforge.streaming import jobs as streaming
+from tables import ts
 
 
 def _split(spark, df, folder, parts):
@@ -47,6 +50,33 @@ def test_flowsheet_stream_resumes_without_loss(spark, data_dir, scratch_dir):
     assert _multiset(spark.read.parquet(out)) == _multiset(batch)
 
 
+def test_table_never_shows_superseded_rows(spark, scratch_dir):
+    """Visits made up for the test: a late one joins two admissions that the table already shows."""
+    visit = "person_id bigint, visit_start_datetime timestamp_ntz, visit_end_datetime timestamp_ntz, visit_concept_id bigint"
+    person = spark.createDataFrame([(1,)], "person_id bigint")
+    arrivals, folder = os.path.join(scratch_dir, "arrivals"), os.path.join(scratch_dir, "state")
+    sinks.ensure_namespace(spark, "streamed")
+    shown = []
+    for batch in ([(1, ts(1), ts(3), 9201), (1, ts(5), ts(8), 9201)], [(1, ts(3), ts(5), 9201)]):
+        spark.createDataFrame(batch, visit).coalesce(1).write.mode("append").parquet(arrivals)
+        stream = streaming.read_stream(spark, arrivals, spark.read.parquet(arrivals).schema)
+        streaming.run_to_end(lambda: streaming.stream_admission_merge(stream, person, folder, "streamed.joined"))
+        shown.append(sorted(tuple(r)[1:] for r in spark.table("streamed.joined").collect()))
+    assert shown == [[(ts(1), ts(3)), (ts(5), ts(8))], [(ts(1), ts(8))]]
+
+
+def test_flowsheet_stream_spreads_a_common_concept_when_names_are_many(spark, data_dir, monkeypatch):
+    src = Source(spark, root=os.path.join(data_dir, "sf0.001"))
+    unmapped = F.lit(0)
+    rows = src.table("observation").withColumn("observation_source_concept_id", unmapped.cast("bigint"))
+    whole = _multiset(extract_flowsheets(rows, src.table("concept")))
+    monkeypatch.setattr(concepts, "MAX_LOOKUP_BYTES", 1)
+    names = vocabulary_names(src.table("concept"))
+    assert names.where("_name_key = 0").select("_copy").distinct().count() == NAME_COPIES
+    assert _multiset(extract_flowsheets(rows, src.table("concept"), names=names)) == whole
+    assert _multiset(extract_flowsheets(rows, src.table("concept"))) == whole
+
+
 def test_lab_stream_matches_batch(spark, data_dir, scratch_dir):
     src = Source(spark, root=os.path.join(data_dir, "sf0.001"))
     arrivals = os.path.join(scratch_dir, "arrivals")
@@ -67,12 +97,17 @@ def test_admission_stream_replaces_superseded_rows(spark, data_dir, scratch_dir)
     folder = os.path.join(scratch_dir, "admissions")
     schema = src.table("visit_occurrence").schema
     first = streaming.read_stream(spark, arrivals + "/*", schema, max_files_per_trigger=1)
-    q = streaming.stream_admission_merge(first, src.table("person"), folder, full_every=2, available_now=False)
+    sinks.ensure_namespace(spark, "streamed")
+    table = "streamed.admissions"
+    q = streaming.stream_admission_merge(first, src.table("person"), folder, table, full_every=2, available_now=False)
     q.processAllAvailable()
     q.stop()
+    assert _multiset(spark.table(table)) == _multiset(cohorts.admission_cohort(src))
+    spark.sql(f"DROP VIEW {table}")  # a restart without new visits publishes the table again
     again = streaming.read_stream(spark, arrivals + "/*", schema, max_files_per_trigger=2)
-    streaming.run_to_end(lambda: streaming.stream_admission_merge(again, src.table("person"), folder, full_every=2))
-    assert _multiset(streaming.read_admissions(spark, folder)) == _multiset(cohorts.admission_cohort(src))
+    streaming.run_to_end(lambda: streaming.stream_admission_merge(again, src.table("person"), folder, table,
+                                                                full_every=2))
+    assert _multiset(spark.table(table)) == _multiset(cohorts.admission_cohort(src))
 
 
 @pytest.mark.parametrize("stopped", [3, 4])
