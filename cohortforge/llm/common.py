@@ -71,9 +71,12 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[list[str]], list[tu
 
 def keep_texts(docs: DataFrame, start: Callable[[], Callable[[list[str]], list[bool]]]) -> DataFrame:
     """The rows of ``docs``, all columns kept, for which a Python function of the whole text is true."""
+    text = [c.lower() for c in docs.columns].index("text")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            yield batch.filter(pa.array(work([t or "" for t in batch.column("text").to_pylist()]), pa.bool_()))
+            yield batch.filter(pa.array(work([t or "" for t in batch.column(text).to_pylist()]), pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    numbered = docs.toDF(*map(str, range(len(docs.columns))))  # Spark can't send columns with a dot in their name
+    return numbered.mapInArrow(run, numbered.schema).toDF(*docs.columns)

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.llm.common import small_table, whole_text
+from cohortforge.llm.common import row_hash, small_table
 
 MAX_PIECES = 512
 """Bound on blocks and on pieces, so the matrix has at most 512 x 512 counts; beyond it pieces grow instead."""
@@ -69,7 +69,7 @@ def shard_documents(docs: DataFrame, shards: int, seed: int = 7, piece_rows: int
     spark = docs.sparkSession
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")])
                         .alias("doc"),
-                        F.xxhash64(F.lit(seed), F.col("doc_id"), whole_text()).alias("key"))
+                        row_hash(docs, seed).alias("key"))
     fine = keyed.groupBy(F.pmod("key", F.lit(MAX_PIECES)).alias("part")).count().collect()
     rows = sum(r["count"] for r in fine)
     per_shard = int(np.clip(-(-rows // (piece_rows * shards)), 1, max(1, MAX_PIECES // shards)))

@@ -31,7 +31,6 @@ MIN_LOG_ODDS = 2.0
 """Least log-odds of a lexicon word; common words that lean slightly to one side say nothing about a passage."""
 MAX_LABELLED = 20_000
 """Labelled texts the model is fitted on: a uniform choice by hash, so the fit stays small at any scale."""
-MAX_LEXICON = 20_000
 
 
 @dataclass
@@ -111,8 +110,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     lexicon = (words.where("word != ''").groupBy("word")
                .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
                .select("word", odds.alias("score"), (odds / spread).alias("deviations"))
-               .where((F.col("deviations") >= MIN_DEVIATIONS) & (F.col("score") >= MIN_LOG_ODDS))
-               .orderBy(F.desc("deviations"), "word").limit(MAX_LEXICON))
+               .where((F.col("deviations") >= MIN_DEVIATIONS) & (F.col("score") >= MIN_LOG_ODDS)))
     model = ToxicityModel({r["word"]: r["score"] for r in lexicon.collect()})
     return calibrate(model, texts.where(apart))
 
