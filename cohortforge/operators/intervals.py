@@ -8,8 +8,10 @@ Both operators are split by key and start day (the *part*) so that no task
 ever has to hold all intervals of one key, even a key holding a large share of
 all rows:
 
-1. Intervals are merged within each (key, part). This collapses the repeats and
-   overlaps of one stay where they are.
+1. Of intervals with the same start only the longest matters. Taking the latest
+   end per (key, start) drops repeats in each task, before anything is shuffled.
+   Intervals are then merged within each (key, part), which collapses the
+   overlaps of one stay.
 2. A summary with one row per (key, part) carries the latest end reached in
    the parts before each part. Its windows run over at most one row per day of
    the data's time span for any key.
@@ -59,7 +61,8 @@ def merge_intervals(df: DataFrame, keys: Sequence[str] | str, start: str, end: s
     ``unit`` is the size of a part, ``"day"`` or ``"month"``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    parted = df.select(*keys, start, end, _part(F.col(start), unit).alias("_part"))
+    longest = df.groupBy(*keys, start).agg(F.max(end).alias(end))
+    parted = longest.withColumn("_part", _part(F.col(start), unit))
     local = _merge_pass(parted, [*keys, "_part"], start, end)
 
     by_part = Window.partitionBy(*keys).orderBy("_part")
