@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from cohortforge.operators import concepts as concept_ops
 from cohortforge.operators import onsets, windows
 from cohortforge.operators.intervals import merge_intervals
-from cohortforge.plans import (audits, cohorts, daily, demographics, diagnoses, flowsheets, labeling, labs,
-                               operational, reports)
+from cohortforge.plans import (audits, cohorts, conflicts, daily, demographics, diagnoses, flowsheets, history,
+                               labeling, labs, operational, reports)
 from cohortforge.session import ensure_checkpoint_location, reuse
 from cohortforge.sources import catalog, sinks, stacking
 
@@ -91,6 +91,15 @@ def sample_one_admission_per_person(spark: SparkSession, source_dir: str) -> Dat
     return sinks.replace_table(sample, f"{RESULTS}.admission_sample_{_tag(source_dir)}")
 
 
+def exclude_deaths_before_admission(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The admissions of patients not recorded as dead before one of them, stored as a table for mortality studies."""
+    s = _source(spark, source_dir)
+    sinks.ensure_namespace(spark, RESULTS)
+    cohort = cohorts.Cohort(reuse(cohorts.admission_cohort(s)))
+    return sinks.replace_table(cohorts.without_earlier_deaths(cohort, s.table("death")),
+                               f"{RESULTS}.admissions_without_earlier_deaths_{_tag(source_dir)}")
+
+
 def first_day_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first 24 hours of each admission as a cohort window."""
     return cohorts.first_day_cohort(cohorts.admission_cohort(_source(spark, source_dir))).df
@@ -426,6 +435,26 @@ def lab_unit_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.lab_unit_audit(_source(spark, source_dir))
 
 
+def source_conflict_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clinical rows that contradict the patient's record, counted per table.
+
+    The rows themselves are stored for review, one table
+    ``conflicting_<table>_...`` for each source table.
+    """
+    s = _source(spark, source_dir)
+    sinks.ensure_namespace(spark, RESULTS)
+    found = {table: sinks.replace_table(conflicts.conflicting_rows(s, table),
+                                        f"{RESULTS}.conflicting_{table}_{_tag(source_dir)}")
+             for table in conflicts.CHECKED_TABLES}
+    return conflicts.conflict_report(s, found)
+
+
+def admission_history_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each clinical concept was recorded for the patient before each admission."""
+    s = _source(spark, source_dir)
+    return history.history_features(cohorts.Cohort(reuse(cohorts.admission_cohort(s))), s)
+
+
 def flowsheet_gain_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many lab results flowsheets hold, and how many labels they change."""
     s = _source(spark, source_dir)

@@ -131,6 +131,20 @@ def sample_one_per_person(cohort: Cohort) -> DataFrame:
     return picked.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 
+def without_earlier_deaths(cohort: Cohort, death: DataFrame) -> DataFrame:
+    """The rows of all patients without a recorded death before the date of any of their windows.
+
+    Such a death contradicts the later window, so the whole patient is left
+    out, also with windows before it. A death on the day a window starts does
+    not count.
+    """
+    person = cohort.spec.person
+    latest = cohort.df.groupBy(person).agg(F.to_date(F.max(cohort.start)).alias("_latest"))
+    earliest = death.groupBy(F.col("person_id").alias(person)).agg(F.min("death_date").alias("_death"))
+    contradicted = latest.join(earliest, person).where("_death < _latest")
+    return cohort.df.join(contradicted.select(person), person, "left_anti").select(*cohort.df.columns)
+
+
 def first_day_cohort(admissions: DataFrame, hours: int = 24, start: str = "admit_date",
                      end_name: str = "window_end") -> Cohort:
     """A cohort whose window is the first ``hours`` of each admission, even if it is shorter."""

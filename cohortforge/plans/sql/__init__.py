@@ -12,8 +12,8 @@ from __future__ import annotations
 
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL text."""
-    from cohortforge.plans.sql import cohorts_sql, labels_sql, sources_sql
+    from cohortforge.plans.sql import cohorts_sql, history_sql, labels_sql, sources_sql
     out: dict[str, str] = {}
-    for module in (cohorts_sql, labels_sql, sources_sql):
+    for module in (cohorts_sql, labels_sql, sources_sql, history_sql):
         out.update(module.QUERIES)
     return dict(sorted(out.items()))
