@@ -47,6 +47,13 @@ def row_hash(df: DataFrame, seed: int | str) -> Column:
     return F.xxhash64(F.lit(seed), *kept)
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that only some texts at a time are copied into Python strings."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_texts(docs: DataFrame, start: Callable[[], Callable[[list[str]], list[tuple]]], schema: str) -> DataFrame:
     """``doc_id`` and what a Python function makes of each whole text; null counts as empty.
 
@@ -56,7 +63,7 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[list[str]], list[tu
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in batches:
+        for batch in in_parts(batches):
             made = work([text or "" for text in batch.column(1).to_pylist()])
             columns = list(zip(*made)) or [()] * (len(target) - 1)
             yield pa.RecordBatch.from_arrays(
@@ -75,7 +82,7 @@ def keep_texts(docs: DataFrame, start: Callable[[], Callable[[list[str]], list[b
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in batches:
+        for batch in in_parts(batches):
             yield batch.filter(pa.array(work([t or "" for t in batch.column(text).to_pylist()]), pa.bool_()))
 
     numbered = docs.toDF(*map(str, range(len(docs.columns))))  # Spark can't send columns with a dot in their name
