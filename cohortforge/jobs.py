@@ -244,6 +244,12 @@ def daily_onset_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily.daily_lab_onsets(cohorts.Cohort(reuse(cohorts.admission_cohort(s))), s)
 
 
+def daily_lab_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest lab values known at the start of each day of each admission."""
+    s = _source(spark, source_dir)
+    return daily.daily_lab_state(cohorts.Cohort(reuse(cohorts.admission_cohort(s))), s)
+
+
 def _dx(spark: SparkSession, source_dir: str, ids: list[str]) -> DataFrame:
     s = _source(spark, source_dir)
     return diagnoses.diagnosis_labels(_admissions(s), s, [diagnoses.DIAGNOSIS_BY_ID[i] for i in ids])

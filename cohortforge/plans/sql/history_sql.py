@@ -1,9 +1,10 @@
-"""Reference SQL for days at risk, earlier deaths, contradictory rows and what was recorded before an admission."""
+"""Reference SQL for days at risk, daily lab values, earlier deaths, contradictory rows and what was recorded before an admission."""
 
 from __future__ import annotations
 
 from cohortforge.plans.sql.cohorts_sql import ADMISSIONS_CTE
 from cohortforge.plans.sql.labels_sql import QUERIES as LABELS
+from cohortforge.plans.sql.labels_sql import lab_values_cte
 
 MILD_ONSETS = {"hyperkalemia_lab": "mild", "hypoglycemia_lab": "mild", "hyponatremia_lab": "mild", "anemia_lab": "mild",
                "thrombocytopenia_lab": "mild", "neutropenia_lab": "mild", "aki_lab": "aki1"}
@@ -20,6 +21,27 @@ SELECT person_id, admit_date, discharge_date, outcome, day, admit_date + to_hour
        CAST(CASE WHEN onset IS NOT NULL AND day = last THEN 1 ELSE 0 END AS BIGINT) AS onset_label
 FROM (SELECT *, unnest(range(0, last + 1)) AS day FROM lengths)"""
 
+DAILY_LABS = {"potassium": ("hyperkalemia_lab", "MAX"), "glucose": ("hypoglycemia_lab", "MIN"),
+              "sodium": ("hyponatremia_lab", "MIN"), "hgb": ("anemia_lab", "MIN"),
+              "platelet": ("thrombocytopenia_lab", "MIN"), "creatinine": ("aki_lab", "MAX"),
+              "neutrophils": ("neutropenia_lab", "MIN")}
+
+# One value per person and time, then for each day the last one before it.
+DAILY_STATE_SQL = f"WITH {ADMISSIONS_CTE}, " + ", ".join(
+    cte for labeler, _ in DAILY_LABS.values() for cte in lab_values_cte(labeler)) + """,
+days AS (
+    SELECT *, admit_date + to_hours(24 * day) AS day_start
+    FROM (SELECT *, unnest(range(0, CAST(floor(epoch_us(discharge_date - admit_date) / 86400000000) AS BIGINT) + 1)) AS day
+          FROM admissions)
+)""" + "".join(f""",
+{lab}_known AS (
+    SELECT person_id, t, {side}(min_v) AS v FROM {labeler}_values WHERE min_v IS NOT NULL AND NOT isnan(min_v) GROUP BY ALL
+)""" for lab, (labeler, side) in DAILY_LABS.items()) + """
+SELECT d.person_id, d.admit_date, d.discharge_date, d.day, d.day_start, """ + ", ".join(
+    f"{lab}_known.v AS {lab}, {lab}_known.t AS {lab}_datetime" for lab in DAILY_LABS) + " FROM days d " + " ".join(
+    f"ASOF LEFT JOIN {lab}_known ON {lab}_known.person_id = d.person_id AND {lab}_known.t < d.day_start"
+    for lab in DAILY_LABS)
+
 WITHOUT_EARLIER_DEATHS_SQL = f"""WITH {ADMISSIONS_CTE}
 SELECT * FROM admissions WHERE person_id NOT IN (
     SELECT d.person_id FROM death d JOIN admissions a ON a.person_id = d.person_id AND d.death_date < CAST(a.admit_date AS DATE))"""
@@ -75,6 +97,7 @@ FROM counted c LEFT JOIN concept v ON v.concept_id = c.concept_id"""
 
 QUERIES = {
     "daily_onset_labels": DAILY_ONSETS_SQL,
+    "daily_lab_state": DAILY_STATE_SQL,
     "exclude_deaths_before_admission": WITHOUT_EARLIER_DEATHS_SQL,
     "source_conflict_report": CONFLICTS_SQL,
     "admission_history_features": HISTORY_SQL,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import tables
 from cohortforge import jobs
 from cohortforge.plans.cohorts import Cohort
-from cohortforge.plans.daily import days_at_risk
+from cohortforge.plans.daily import days_at_risk, latest_before_days
 from tables import ts
 
 
@@ -37,3 +37,19 @@ def test_daily_lab_onsets_keep_their_laws(spark, data_dir):
     for labeler, tier in (("hyponatremia_lab", "mild"), ("aki_lab", "aki1")):
         labels = getattr(jobs, labeler)(spark, folder).agg(F.sum(f"{labeler}_{tier}_label")).first()[0]
         assert stays.where(F.col("outcome") == labeler).agg(F.sum("onsets")).first()[0] == labels > 0
+
+
+def test_each_day_begins_with_the_latest_earlier_values(spark):
+    stays = tables.cohort(spark, [(1, ts(5, 10), ts(7, 10)), (1, ts(7, 12), ts(7, 13)), (2, ts(5), ts(5, 1)),
+                                  (3, ts(5), ts(4)), (4, ts(5), None)])
+    results = [(1, ts(1), "k", 4.0), (1, ts(1), "k", 5.0), (1, ts(1), "na", 140.0), (1, ts(1), "na", 130.0),
+               (1, ts(5, 10), "k", 6.0),  # at the start of day 0, so known from day 1 on
+               (1, ts(6, 9), "k", float("nan")), (1, ts(6, 9), "na", None), (1, ts(7, 11), "k", 0.0),
+               (1, ts(7, 11), "k", 0.0), (2, ts(5), "na", 120.0), (2, None, "k", 4.0)]
+    values = spark.createDataFrame(results, "person_id long, measurement_datetime timestamp_ntz, tag string, value double")
+    found = latest_before_days(stays, values, {"k": ("potassium", "max"), "na": ("sodium", "min")})
+    assert sorted(tuple(r)[:1] + tuple(r)[3:] for r in found.collect()) == [
+        (1, 0, ts(5, 10), 5.0, ts(1), 130.0, ts(1)), (1, 0, ts(7, 12), 0.0, ts(7, 11), 130.0, ts(1)),
+        (1, 1, ts(6, 10), 6.0, ts(5, 10), 130.0, ts(1)), (1, 2, ts(7, 10), 6.0, ts(5, 10), 130.0, ts(1)),
+        (2, 0, ts(5), None, None, None, None)]
+    assert latest_before_days(stays, values.limit(0), {"k": ("potassium", "max")}).where("potassium is null").count() == 5
