@@ -30,6 +30,11 @@ random ones look like any other identifier."""
 ALLOWED = (r"^(?:[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
            r"|[0-9]{4}-[0-9]{2}-[0-9]{2}.*|(?i:.*(?:example|placeholder|dummy|changeme|xxxx).*))$")
 """Allow-list: UUIDs, strings that begin with a date, and placeholders."""
+SPANS = "array<struct<rank:int,kind:string,start:int,end:int,value:string>>"
+BLOCK = 100
+"""Matches whose spans are gathered at a time."""
+HEX_DIGIT = r"(?:\G(?!^)|(?=[0-9a-f]{24}))[0-9a-f]"
+"""Each digit of the long hexadecimal runs."""
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 
 
@@ -37,22 +42,40 @@ def located(text: Column, pattern: str, kind: str) -> Column:
     """All matches, leftmost first and not overlapping, as kind, order of kind, start, end and text.
 
     The pieces between matches give the offsets: a match begins after all
-    earlier pieces and matches. Offsets count code points.
+    earlier pieces and matches. Offsets count code points. Matches are walked in
+    blocks, which are joined at the end, so that a text with very many matches
+    does not copy the whole list for each one.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.arrays_zip(found.alias("found"), F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"))
-    empty = F.array().cast("array<struct<rank:int,kind:string,start:int,end:int,value:string>>")
-    walked = F.reduce(
-        pieces, F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda state, piece: F.struct(
-            (state["at"] + F.length(piece["gap"]) + F.length(piece["found"])).alias("at"),
-            F.concat(state["spans"], F.array(F.struct(
-                F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"),
-                (state["at"] + F.length(piece["gap"])).alias("start"),
-                (state["at"] + F.length(piece["gap"]) + F.length(piece["found"])).alias("end"),
-                piece["found"].alias("value")))).alias("spans")),
-        lambda state: state["spans"])
-    return F.when(text.rlike(pattern), walked).otherwise(empty)
+    empty = F.array().cast(SPANS)
+
+    def walk(block: Column) -> Column:
+        """Length of a block of pieces, and its spans from the block's start."""
+        return F.reduce(
+            block, F.struct(F.lit(0).alias("at"), empty.alias("spans")),
+            lambda state, piece: F.struct(
+                (state["at"] + F.length(piece["gap"]) + F.length(piece["found"])).alias("at"),
+                F.concat(state["spans"], F.array(span(state["at"] + F.length(piece["gap"]), piece["found"])))
+                .alias("spans")))
+
+    def span(start: Column, value: Column) -> Column:
+        return F.struct(F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), start.alias("start"),
+                        (start + F.length(value)).alias("end"), value.alias("value"))
+
+    def join(blocks: Column) -> Column:
+        return F.flatten(F.reduce(
+            blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("parts")),
+            lambda state, block: F.struct(
+                (state["at"] + block["at"]).alias("at"),
+                F.concat(state["parts"], F.array(F.transform(
+                    block["spans"], lambda s: span(state["at"] + s["start"], s["value"])))).alias("parts")),
+            lambda state: state["parts"]))
+
+    # A list of one element stands for a variable: the pieces are made once, not once a block.
+    blocks = F.flatten(F.transform(F.array(pieces), lambda all_: F.transform(
+        F.sequence(F.lit(1), F.size(all_), F.lit(BLOCK)), lambda first: walk(F.slice(all_, first, BLOCK)))))
+    return F.when(text.rlike(pattern), join(blocks)).otherwise(empty)
 
 
 def random_stretch(value: Column) -> Column:
@@ -60,24 +83,27 @@ def random_stretch(value: Column) -> Column:
     limit = (F.when(value.rlike("^[A-Za-z+/_=-]+$"), ENTROPY_LIMITS["letters"])
              .when(value.rlike("^[0-9a-f]+$|^[0-9A-F]+$"), ENTROPY_LIMITS["hex"]).otherwise(ENTROPY_LIMITS["mixed"]))
     term = lambda n: F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
+    # One letter of a string is the count of one symbol, so that a new count is set without touching the others.
+    count = lambda counts, symbol: F.ascii(F.substring(counts, symbol + 1, F.lit(1))) - ord("A")
+    put = lambda counts, symbol, n: F.overlay(counts, F.char(n + ord("A")), symbol + 1, F.lit(1))
 
     def slide(state: Column, end: Column) -> Column:
         """Let the character at ``end`` (from 1) in and the one a window earlier out."""
         enters, leaves = F.get(state["symbols"], end - 1), F.get(state["symbols"], end - 1 - WINDOW)
-        out = F.coalesce(F.get(state["counts"], leaves), F.lit(0))
-        into = F.get(state["counts"], enters) - F.coalesce((enters == leaves).cast("int"), F.lit(0))
+        out = F.coalesce(count(state["counts"], leaves), F.lit(0))
+        into = count(state["counts"], enters) - F.coalesce((enters == leaves).cast("int"), F.lit(0))
         total = state["total"] - term(out) + term(out - 1) - term(into) + term(into + 1)
         hot = (end >= WINDOW) & (F.lit(log2(WINDOW)) - total / WINDOW >= state["limit"])
         return F.struct(
             state["symbols"].alias("symbols"), state["limit"].alias("limit"),
-            F.transform(state["counts"], lambda n, i: n + F.when(i == enters, 1).otherwise(0)
-                        - F.when(i == leaves, 1).otherwise(0)).alias("counts"), total.alias("total"),
+            put(F.coalesce(put(state["counts"], leaves, out - 1), state["counts"]), enters, into + 1).alias("counts"),
+            total.alias("total"),
             F.when(hot & (state["start"] < 0), end - WINDOW).otherwise(state["start"]).alias("start"),
             F.when(hot, end).otherwise(state["end"]).alias("end"))
 
     # What stays the same for all windows is worked out once and carried along.
     begin = F.struct(F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1).alias("symbols"),
-                     limit.alias("limit"), F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"),
+                     limit.alias("limit"), F.lit("A" * len(ALPHABET)).alias("counts"),
                      F.lit(0.0).alias("total"), F.lit(-1).alias("start"), F.lit(-1).alias("end"))
     return F.reduce(F.sequence(F.lit(1), F.length(value)), begin, slide,
                     lambda state: F.struct(state["start"], state["end"]))
@@ -106,7 +132,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         (s["start"] + s["hot"]["end"]).alias("end"),
         F.substring(s["value"], s["hot"]["start"] + 1, s["hot"]["end"] - s["hot"]["start"]).alias("value"))
     new = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    candidates = F.filter(located(text, CANDIDATE, "entropy"), lambda s: ~s["value"].rlike(ALLOWED))
+    # Long hexadecimal runs are known already, so they are blanked out before the search for random strings.
+    rest = F.regexp_replace(text, HEX_DIGIT, " ")
+    candidates = F.filter(located(rest, CANDIDATE, "entropy"), lambda s: ~s["value"].rlike(ALLOWED))
     return (docs.select("doc_id", whole_text().alias("text"))
             .select("doc_id", known.alias("known"), candidates.alias("candidates"))
             .select("doc_id", "known", F.filter(F.transform("candidates", stretch), lambda s: s["hot"]["end"] > 0)
