@@ -4,22 +4,26 @@ A byte-pair encoding of a text is the only row of tokens in which every two
 neighbours stay apart when encoded together. So the last token of each prefix
 follows from the last token of a shorter prefix: one pass of dynamic
 programming over a piece of text gives the exact token count at every prefix.
-The counts answer how long a text is, and where to cut it for a budget.
+The counts answer how long a text is, and where to cut it for a budget. Stored
+once for every prefix, they answer any later budget without the tokenizer.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import accumulate, zip_longest
 
 import regex
 from ahocorasick import Automaton
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortforge.llm.common import map_texts
 
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 """How byte-level encodings of this family split a text before they merge bytes."""
+BLANKS = regex.compile(r"\s\s")
 CACHED_PIECES = 600_000
 
 
@@ -45,6 +49,7 @@ class PrefixCounter:
         merge = tokenizer.model.tokenize
         self.apart = lru_cache(1 << 19)(lambda a, b: [t.value for t in merge(a + b)] == [a, b])
         self.whole = lru_cache(1 << 17)(lambda a: len(merge(a)) == 1)
+        self.short_counts = lru_cache(1 << 17)(self.character_counts)
         self.totals: dict[str, int] = {}
 
     def prefix_counts(self, piece: str) -> list[int]:
@@ -58,6 +63,38 @@ class PrefixCounter:
                 counts.append(counts[begin] + 1)
         return counts
 
+    def character_counts(self, piece: str) -> list[int]:
+        """Tokens of each prefix of ``piece`` in characters, from the first character on."""
+        counts = self.prefix_counts(piece)
+        return [counts[end] for end in accumulate(len(c.encode("utf-8", "replace")) for c in piece)]
+
+    def running_counts(self, text: str) -> list[int]:
+        """Tokens of ``text[:n]`` for every n from 0 to the text's length.
+
+        A prefix splits into the same pieces as the text, but for three cases:
+        the last blank of a run still belongs to the run while nothing follows
+        it, a contraction is none before its last letter, and part of a special
+        token's string is plain text.
+        """
+        counts, total = [0], 0
+        parts = self.special.split(text) if self.special else [text]
+        for part, special in zip_longest(parts, self.special.findall(text) if self.special else []):
+            start, before, earlier = total, total, ""
+            for piece in PIECE.findall(part):
+                inside = (self.short_counts if len(piece) <= 64 else self.character_counts)(piece)
+                at, total = total, total + inside[-1]
+                counts += [at + n for n in inside]
+                if piece[0].isspace() and BLANKS.fullmatch(earlier[-1:] + piece[0]):
+                    counts[-len(piece)] = before + self.piece_total(earlier + piece[0])
+                elif len(piece) == 3 and piece[0] == "'" and piece[1].isalpha():
+                    counts[-2] = counts[-3] + self.piece_total(piece[1])
+                before, earlier = at, piece
+            if special:
+                counts += [start + self.count_plain(part + special[:n]) for n in range(1, len(special))]
+                total += 1
+                counts.append(total)
+        return counts
+
     def piece_total(self, piece: str) -> int:
         found = self.totals.get(piece)
         if found is None:
@@ -93,10 +130,8 @@ class PrefixCounter:
             for piece in PIECE.findall(part):
                 total = self.piece_total(piece)
                 if used + total > budget:
-                    counts = self.prefix_counts(piece)
-                    inside = [n for n in range(len(piece) + 1)
-                              if used + counts[len(piece[:n].encode("utf-8", "replace"))] <= budget]
-                    return at + inside[-1]
+                    return at + max((n for n, tokens in enumerate(self.character_counts(piece), start=1)
+                                     if used + tokens <= budget), default=0)
                 used, at = used + total, at + len(piece)
             special = self.special.match(text, at) if self.special else None
             if special:
@@ -124,3 +159,24 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, budget: int) -> DataFrame
         return lambda texts: [measure(text) for text in texts]
 
     return map_texts(docs, start, "n_bytes long, n_tokens long, cut long")
+
+
+def count_prefixes(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Per document: ``doc_id`` and ``counts``, the exact number of tokens in every prefix of its text.
+
+    ``counts[n]`` belongs to the first n characters, so there is one number more
+    than the text has characters. Write the result once as a table:
+    :func:`longest_prefix` then answers any budget from it. Null and empty texts
+    have the single count 0. Repeated rows each give a row. Other columns are
+    dropped.
+    """
+    def start():
+        counter = PrefixCounter(tokenizer_path)
+        return lambda texts: [(counter.running_counts(text),) for text in texts]
+
+    return map_texts(docs, start, "counts array<int>")
+
+
+def longest_prefix(counts: Column | str, budget: int) -> Column:
+    """Characters of the longest prefix with at most ``budget`` tokens, from its document's ``counts``."""
+    return F.array_max(F.transform(counts, lambda tokens, at: F.when(tokens <= budget, at)))
