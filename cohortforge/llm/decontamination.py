@@ -19,10 +19,10 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.llm.common import keep_texts, map_texts
+from cohortforge.llm.common import keep_texts, map_texts, whole_text
 
 WORD = re.compile(r"\w+")
 PUNCTUATION = ".,;:!?\"'()-"
@@ -37,6 +37,8 @@ COMMON_WEIGHT = 0.15
 """Words below this share of the highest weight are left out of passage vectors."""
 MIN_COSINE = 0.2
 """Low enough for short items with changed words, which fill only part of a passage."""
+MIN_ITEM_WORDS = 8
+"""Shorter items, such as a bare name, stand in many texts by chance, so finding them there shows nothing."""
 MIN_COVERED = 0.6
 MIN_ANSWER = 0.5
 ANSWER_SHARE = 0.2
@@ -163,14 +165,19 @@ def document_frequencies(docs: DataFrame, words: dict[str, int]) -> np.ndarray:
     return counts
 
 
+def too_short() -> Column:
+    """Whether an item has too few words to be searched for; a missing text has none."""
+    return F.size(F.regexp_extract_all(whole_text(), F.lit(r"(?U)\w+"), F.lit(0))) < MIN_ITEM_WORDS
+
+
 def read_benchmark(docs: DataFrame, items: DataFrame, seed: int = 5) -> Benchmark:
     """Word weights from all documents, and topics from a randomised decomposition.
 
-    The items are a fixed test set that fits in memory; those without words or
-    text are passed over.
+    The items are a fixed test set that fits in memory; those under
+    ``MIN_ITEM_WORDS`` words are passed over.
     """
     listed = [(r["item_id"], WORD.findall(r["text"].lower()))
-              for r in items.where("text is not null").select("item_id", "text").collect()]
+              for r in items.where(~too_short()).select("item_id", "text").collect()]
     words = {w: n for n, w in enumerate(sorted({w for _, found in listed for w in found}), start=1)}
     frequency = document_frequencies(docs, words)
     weights = np.log((frequency.max() + 2) / (frequency + 1))
@@ -212,7 +219,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``. Null and empty texts have no leaks, nor has anything when there
-    are no items. Repeated rows each give a row. Other columns are dropped.
+    are no items. Items for which :func:`too_short` holds are not searched for. Repeated rows each give a row. Other columns are dropped.
     """
     bench = read_benchmark(docs, items)
     return map_texts(docs, lambda: leak_finder(bench), "leaks array<struct<item_id:long,covered:double>>")
