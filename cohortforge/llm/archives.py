@@ -127,7 +127,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     digest = F.sha1(whole_text("html").cast("binary")).alias("digest")
     row_key = F.concat_ws(":", F.col("page_id").cast("string"), "digest").alias("row_key")
     known = pages.select("page_id", digest).distinct()
-    firsts = known.groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    # Written out, the first ids leave adaptive execution free to split a payload that very many pages share.
+    firsts = settle(known.groupBy("digest").agg(F.min("page_id").alias("first_id")))
     origins = known.join(firsts, "digest").select(row_key, "first_id")
     sent = pages.select("page_id", "url", whole_text("html").alias("html"), digest).select("*", row_key)
     again = F.row_number().over(Window.partitionBy("row_key").orderBy("url")) > 1
