@@ -6,9 +6,10 @@ of words, since a copied shingle is frequent in its own group. Improved
 consistent weighted sampling draws samples from each set such that two sets
 share a sample with a probability equal to their weighted Jaccard similarity.
 Texts that agree on a band of samples are candidates. Within a band's bucket
-each text is compared with two leaders, then with the few texts that are still
-in other classes, so a group of any size costs a multiple of its size. Buckets
-with many classes are split by rare shingles. Verified links join texts into
+each text is compared with two leaders, which joins most of the bucket into one
+class. Every text that is still outside of it is then compared with the whole
+bucket, block by block. If very many are, they first meet again by rare
+shingles, which similar texts always share. Verified links join texts into
 classes.
 """
 
@@ -23,7 +24,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.llm.common import in_parts, map_texts, settle
@@ -37,8 +38,12 @@ times the distinct words of a mean text, whatever the number of texts."""
 VARIATES = 65_521
 """Rows of random numbers; shingles whose hash falls on one row share its numbers but stay distinct samples."""
 CACHED_WORDS = 400_000
-FEW_APART = 32
-"""Texts outside a bucket's largest class that are each compared with the whole bucket."""
+BLOCK = 256
+"""About so many texts of a bucket are compared at once with as many others."""
+MANY_APART = 2048
+"""With more texts than this outside of its largest class, a bucket is first split by rare shingles."""
+COUNTERS = 1 << 20
+"""Counters of shingles; those that share one only seem more frequent than they are."""
 
 
 def common_words(docs: DataFrame) -> dict[str, float]:
@@ -66,14 +71,10 @@ def common_words(docs: DataFrame) -> dict[str, float]:
     return {r["word"]: log(total / r["texts"]) for r in table.collect()}
 
 
-class ShingleSampler:
-    """Turns texts into weighted shingle sets and these into consistent weighted samples."""
+class Shingler:
+    """Turns texts into weighted shingle sets."""
 
-    def __init__(self, common: dict[str, float], seed: int = 11) -> None:
-        rng, shape = np.random.default_rng(seed), (VARIATES, BANDS * BAND_SAMPLES)
-        self.rate = rng.gamma(2.0, 1.0, shape).astype(np.float32)
-        self.shift = rng.random(shape, dtype=np.float32)
-        self.height = np.log(rng.gamma(2.0, 1.0, shape)).astype(np.float32)
+    def __init__(self, common: dict[str, float]) -> None:
         rare = -log(COMMON_SHARE)
 
         class Words(dict):
@@ -103,6 +104,23 @@ class ShingleSampler:
         kept, place = np.unique(mixed, return_inverse=True)
         return kept, np.bincount(place, total / width)
 
+    def similarity(self, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+        """Weighted Jaccard similarity of two shingle sets."""
+        _, in_a, in_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
+        shared = np.minimum(a[1][in_a], b[1][in_b]).sum()
+        return float(shared / max(1e-9, a[1].sum() + b[1].sum() - shared))
+
+
+class ShingleSampler(Shingler):
+    """Draws consistent weighted samples from the shingle sets of texts."""
+
+    def __init__(self, common: dict[str, float], seed: int = 11) -> None:
+        super().__init__(common)
+        rng, shape = np.random.default_rng(seed), (VARIATES, BANDS * BAND_SAMPLES)
+        self.rate = rng.gamma(2.0, 1.0, shape).astype(np.float32)
+        self.shift = rng.random(shape, dtype=np.float32)
+        self.height = np.log(rng.gamma(2.0, 1.0, shape)).astype(np.float32)
+
     def bands(self, text: str) -> list[int]:
         """One hash per band of samples; none for a text without words."""
         shingles, weights = self.shingles(text)
@@ -128,12 +146,6 @@ class ShingleSampler:
             band ^= band >> np.uint64(31)
         return band.astype(np.int64).tolist()
 
-    def similarity(self, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-        """Weighted Jaccard similarity of two shingle sets."""
-        _, in_a, in_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-        shared = np.minimum(a[1][in_a], b[1][in_b]).sum()
-        return float(shared / max(1e-9, a[1].sum() + b[1].sum() - shared))
-
 
 def verified_pairs(pairs: DataFrame, texts: DataFrame, common: dict[str, float], least: float) -> DataFrame:
     """The pairs whose ``texts`` (``key``, ``text``) have a weighted Jaccard similarity of at least ``least``."""
@@ -142,10 +154,10 @@ def verified_pairs(pairs: DataFrame, texts: DataFrame, common: dict[str, float],
              .select("a", "b", "text_a", "text_b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = ShingleSampler(common)
-        shingles = lru_cache(32)(sampler.shingles)
+        shingler = Shingler(common)
+        shingles = lru_cache(32)(shingler.shingles)
         for batch in in_parts(batches):
-            near = [sampler.similarity(shingles(a), shingles(b)) >= least
+            near = [shingler.similarity(shingles(a), shingles(b)) >= least
                     for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
@@ -165,46 +177,125 @@ def distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def pairs_apart(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (``key``, ``other``) of different classes in each bucket, and the members of buckets with too many.
+def mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``members`` of buckets that hold several classes, with their ``label``.
 
-    Most of a bucket is usually one class. Up to ``FEW_APART`` texts outside of
-    it are paired with the whole bucket.
+    ``outside`` tells who is not in the bucket's largest class, and ``apart`` how many are not.
     """
     placed = members.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     classes = settle(placed.groupBy("band", "value", "label").count().groupBy("band", "value")
                      .agg(F.max_by("label", "count").alias("main"), (F.sum("count") - F.max("count")).alias("apart"))
                      .where("apart > 0"))
-    mixed = settle(placed.join(classes, ["band", "value"]))
-    few = mixed.where(F.col("apart") <= FEW_APART)
-    outside = few.where("label != main").select("band", "value", F.col("key").alias("other"),
-                                                F.col("label").alias("other_label"))
-    return few.join(outside, ["band", "value"]).where("label != other_label"), mixed.where(F.col("apart") > FEW_APART)
+    return settle(placed.join(classes, ["band", "value"]).withColumn("outside", F.col("label") != F.col("main"))
+                  .select("band", "value", "key", "label", "texts", "apart", "outside"))
+
+
+def links_among(labels: list[str], outside: list[bool], sets: list[tuple[np.ndarray, np.ndarray]],
+                least: float) -> Iterator[tuple[int, int]]:
+    """Pairs of positions that link all similar texts of different classes, if one of the two is ``outside``."""
+    every, total = len(sets), np.array([weights.sum() for _, weights in sets])
+    owner = np.repeat(np.arange(every), [len(hashes) for hashes, _ in sets])
+    weight = np.concatenate([weights for _, weights in sets])
+    _, place, holders = np.unique(np.concatenate([hashes for hashes, _ in sets]), return_inverse=True, return_counts=True)
+    shared = holders[place] > 1
+    owner, weight, place = owner[shared], weight[shared], place[shared]
+    starts = np.searchsorted(owner, np.arange(every + 1))
+    label, mine = np.unique(labels, return_inverse=True)[1], np.zeros(len(holders))
+    for i in np.flatnonzero(outside):
+        own = slice(starts[i], starts[i + 1])
+        mine[place[own]] = weight[own]
+        common = np.bincount(owner, np.minimum(mine[place], weight), every)
+        mine[place[own]] = 0
+        near = common / np.maximum(1e-9, total[i] + total - common) >= least
+        for j in np.flatnonzero(near & (label != label[i])):
+            if label[j] != label[i]:
+                yield i, j
+                label[label == label[j]] = label[i]
+
+
+def links_within(mixed: DataFrame, texts: DataFrame, common: dict[str, float], least: float) -> DataFrame:
+    """Pairs ``a``, ``b`` that link all similar texts of different classes in each of the ``mixed`` buckets.
+
+    Each text outside of a bucket's largest class is compared with the whole
+    bucket. Both sides are cut into blocks, and every two blocks meet on their
+    own, so that a bucket of any size is spread over the tasks.
+    """
+    rows, columns = F.ceil(F.col("apart") / BLOCK), F.ceil(F.col("texts") / BLOCK)
+    placed = mixed.select("*", F.pmod(F.xxhash64("key"), rows).alias("row"),
+                          F.pmod(F.xxhash64("value", "key"), columns).alias("column"))
+    first, last_row, last_column = F.lit(0).cast("long"), rows - 1, columns - 1
+    whole = placed.select("*", F.explode(F.sequence(first, last_row)).alias("at_row"), F.col("column").alias("at_column"))
+    others = placed.where("outside").select("*", F.col("row").alias("at_row"),
+                                            F.explode(F.sequence(first, last_column)).alias("at_column"))
+    cells = whole.union(others.where("at_column != column")).select(
+        F.xxhash64("band", "value", "at_row", "at_column").alias("cell"), "key", "label",
+        (F.col("outside") & (F.col("at_row") == F.col("row"))).alias("outside"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, cell, held = Shingler(common), None, []
+
+        def found() -> Iterator[pa.RecordBatch]:
+            if len(held) > 1:
+                keys, labels, outside, sets = zip(*held)
+                links = [(keys[i], keys[j]) for i, j in links_among(labels, outside, sets, least)]
+                if links:
+                    a, b = zip(*links)
+                    yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.string()), "b": pa.array(b, pa.string())})
+
+        for batch in in_parts(batches):
+            for at, key, label, outside, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if at != cell:
+                    yield from found()
+                    cell, held = at, []
+                held.append((key, label, outside, shingler.shingles(text)))
+        yield from found()
+
+    return (cells.join(texts, "key").select("cell", "key", "label", "outside", "text")
+            .repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a string, b string"))
+
+
+def shingle_counts(texts: DataFrame, common: dict[str, float]) -> np.ndarray:
+    """How many of the texts hold the shingles of each counter."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, counts = Shingler(common), np.zeros(COUNTERS, np.int64)
+        for batch in in_parts(batches):
+            for text in batch.column(0).to_pylist():
+                np.add.at(counts, shingler.shingles(text)[0] % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"counter": used, "texts": counts[used]})
+
+    table = (texts.select("text").mapInArrow(count, "counter long, texts long").groupBy("counter")
+             .agg(F.sum("texts").alias("texts")).toArrow())
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[table["counter"].to_numpy()] = table["texts"].to_numpy()
+    return counts
 
 
 def rare_shingles(texts: DataFrame, common: dict[str, float], least: float) -> DataFrame:
-    """``key``, ``band`` (0) and ``value``: for each text its rarest shingles, if other texts hold them too.
+    """``key``, ``band`` (0) and ``value``: for each text its rarest shingles, if other texts may hold them too.
 
     They are taken up to a weight of ``1 - least`` of the text. Two texts that
     are similar enough have one of these in common: if the rarest shingle that
     they share came later, what they share would weigh less than ``least``.
+    This holds for any order that is the same for all texts, so rough counts do.
     """
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = ShingleSampler(common)
+    counts = shingle_counts(texts, common)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler(common)
         for batch in in_parts(batches):
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes, weights = sampler.shingles(text)
-                yield pa.RecordBatch.from_pydict({"key": pa.array([key] * len(hashes), pa.string()),
-                                                  "value": hashes.astype(np.int64), "weight": weights})
+                hashes, weights = shingler.shingles(text)
+                held = counts[hashes % np.uint64(COUNTERS)]
+                rarest = np.lexsort((hashes, held))
+                before = np.cumsum(weights[rarest]) - weights[rarest]
+                early = rarest[before <= (1 - least) * weights.sum() + 1e-6]
+                early = early[held[early] > 1]
+                yield pa.RecordBatch.from_pydict({"key": pa.array([key] * len(early), pa.string()),
+                                                  "value": hashes[early].astype(np.int64)})
 
-    shingles = texts.select("key", "text").mapInArrow(spread, "key string, value long, weight double")
-    shared = settle(shingles.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1"))
-    rarest = Window.partitionBy("key").orderBy("texts", "value")  # shingles of one text alone have no count: first
-    reached = F.sum("weight").over(rarest) - F.col("weight")
-    total = F.sum("weight").over(Window.partitionBy("key"))
-    return (shingles.join(shared, "value", "left")
-            .select("key", F.lit(0).alias("band"), "value", "texts", (reached <= (1 - least) * total + 1e-6).alias("early"))
-            .where("early and texts > 1").select("key", "band", "value"))
+    return (texts.select("key", "text").mapInArrow(pick, "key string, value long")
+            .select("key", F.lit(0).alias("band"), "value"))
 
 
 def find_links(docs: DataFrame, texts: DataFrame, common: dict[str, float], least: float) -> DataFrame:
@@ -212,10 +303,10 @@ def find_links(docs: DataFrame, texts: DataFrame, common: dict[str, float], leas
 
     Copies of one text are often less like each other than like their original.
     So after its leader, each bucket is compared with the member that most
-    links lead to, and then with the few texts that are still in other classes.
+    links lead to, and then with all texts that are still in other classes.
     Texts that share a long passage without being near duplicates fill buckets
-    with many classes. They meet again by their rarest shingles, which lie
-    outside of such a passage.
+    with many classes. Where these are very many, the texts meet again by their
+    rarest shingles, which lie outside of such a passage.
     """
     members = with_leaders(texts.select("key", F.posexplode("bands").alias("band", "value")))
     # Only texts that share a bucket are fetched, each from the row with the smallest id.
@@ -232,16 +323,13 @@ def find_links(docs: DataFrame, texts: DataFrame, common: dict[str, float], leas
     links = settle(links.union(verified_pairs(distinct_pairs(with_hub, "key", "hub"), fetched, common, least)))
 
     labels = connect(links)
-    near, crowded = pairs_apart(larger, labels)
-    rest = distinct_pairs(near.where("key != leader and other != leader"), "key", "other")
-    links = links.union(settle(verified_pairs(rest, fetched, common, least)))
-    left_open = settle(crowded.select("key").distinct())
-    if left_open.isEmpty():
+    mixed = mixed_buckets(larger, labels)
+    links = links.union(settle(links_within(mixed.where(F.col("apart") <= MANY_APART), fetched, common, least)))
+    crowded = settle(mixed.where(F.col("apart") > MANY_APART).select("key").distinct())
+    if crowded.isEmpty():
         return links
-    again = with_leaders(rare_shingles(fetched.join(left_open, "key"), common, least))
-    near, crowded = pairs_apart(again, labels)
-    rest = near.select("key", "other").union(crowded.where("key != leader").select("key", "leader"))
-    return links.union(verified_pairs(distinct_pairs(rest, "key", "other"), fetched, common, least))
+    again = with_leaders(rare_shingles(fetched.join(crowded, "key"), common, least))
+    return links.union(links_within(mixed_buckets(again, labels), fetched, common, least))
 
 
 def connect(links: DataFrame) -> DataFrame:
