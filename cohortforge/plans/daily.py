@@ -77,29 +77,28 @@ def latest_before_days(cohort: Cohort, values: DataFrame, names: Mapping[str, tu
 
     Only values of the calendar date on which a day begins are compared with
     its time. What earlier dates left is carried forward over one row per
-    person and date, so no task sorts all results of a patient.
+    person and date, so no task sorts all results of a patient. The days stand
+    among these rows and take up what is carried, so that the wide rows are
+    shuffled once, by person.
     """
     t, date = F.col("measurement_datetime"), day_number(F.col("measurement_datetime"))
     signs = {column: 1.0 if side == "max" else -1.0 for column, side in names.values()}
-    results = values.where(is_number(F.col("value")) & t.isNotNull()).select(
+    results = values.where(is_number(F.col("value")) & t.isNotNull() & F.col("person_id").isNotNull()).select(
         F.col("person_id").alias("_person"), date.alias("_date"), t.alias("_time"),
         *[F.when(F.col("tag") == tag, F.struct(t.alias("t"), (F.col("value") * signs[column]).alias("v"))).alias(column)
           for tag, (column, _) in names.items()])
     newest = [F.max(column).alias(column) for column in signs]
 
-    days = days_of(cohort).withColumn("_begins", day_number(F.col("day_start")))
-    asked = days.select(F.col("person_id").alias("_person"), F.col("_begins").alias("_date")).distinct()
-    dates = results.groupBy("_person", "_date").agg(*newest).withColumn("_asked", F.lit(False)).unionByName(
-        asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+    days = days_of(cohort).select(F.col("person_id").alias("_person"), day_number(F.col("day_start")).alias("_date"),
+                                  *cohort.key, "day", "day_start")
+    same_date = days.join(results, ["_person", "_date"]).where(F.col("_time") < F.col("day_start")).drop("_time")
+    dates = results.groupBy("_person", "_date").agg(*newest)
+    rows = dates.unionByName(days, allowMissingColumns=True).unionByName(same_date)
     earlier = Window.partitionBy("_person").orderBy("_date").rangeBetween(Window.unboundedPreceding, -1)
-    carried = dates.select("_person", "_date", "_asked", *[
-        F.last(column, ignorenulls=True).over(earlier).alias(column) for column in signs]).where("_asked")
-
-    same_date = (F.col("person_id") == F.col("_person")) & (F.col("_begins") == F.col("_date"))
-    found = days.join(carried, same_date, "left").select(*cohort.key, "day", "day_start", *signs).unionByName(
-        days.join(results, same_date & (F.col("_time") < F.col("day_start")))
-        .select(*cohort.key, "day", "day_start", *signs))
-    state = found.groupBy(*cohort.key, "day", "day_start").agg(*newest)
+    known = rows.select("_person", *cohort.key, "day", "day_start", *[
+        F.coalesce(column, F.last(F.when(F.col("day").isNull(), F.col(column)), ignorenulls=True).over(earlier)).alias(column)
+        for column in signs]).where(F.col("day").isNotNull())
+    state = known.groupBy("_person", *cohort.key, "day", "day_start").agg(*newest)
     return state.select(*cohort.key, "day", "day_start", *[
         part for column, sign in signs.items()
         for part in ((F.col(column)["v"] * sign).alias(column), F.col(column)["t"].alias(f"{column}_datetime"))])

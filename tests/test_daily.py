@@ -53,3 +53,15 @@ def test_each_day_begins_with_the_latest_earlier_values(spark):
         (1, 1, ts(6, 10), 6.0, ts(5, 10), 130.0, ts(1)), (1, 2, ts(7, 10), 6.0, ts(5, 10), 130.0, ts(1)),
         (2, 0, ts(5), None, None, None, None)]
     assert latest_before_days(stays, values.limit(0), {"k": ("potassium", "max")}).where("potassium is null").count() == 5
+
+
+def test_days_take_up_their_values_in_one_shuffle(spark):
+    stays = tables.cohort(spark, [(1, ts(5), ts(9)), (None, ts(5), ts(5, 1))])
+    values = spark.createDataFrame([(1, ts(1), "k", 4.0), (None, ts(1), "k", 5.0)],
+                                   "person_id long, measurement_datetime timestamp_ntz, tag string, value double")
+    found = latest_before_days(stays, values, {"k": ("potassium", "max")})
+    assert sorted(found.select("day", "potassium").collect(), key=str) == [
+        (0, 4.0), (0, None), (1, 4.0), (2, 4.0), (3, 4.0), (4, 4.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    by_person = plan.split("Window [", 1)[0]  # what follows the step that carries values forward
+    assert "Window [" in plan and "Exchange" not in by_person and "Join" not in by_person
